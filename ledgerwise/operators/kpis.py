@@ -14,7 +14,10 @@ from ledgerwise.functions import percent_paid
 from ledgerwise.operators.filters import check_pattern, combined_condition, search_condition, status_condition
 from ledgerwise.schema import ACTIVE, SETTLED, TOTAL_TYPE
 
-_ZERO = F.lit(0).cast(TOTAL_TYPE)
+
+
+def _zero() -> Column:
+    return F.lit(0).cast(TOTAL_TYPE)
 
 
 def _where(cond: Column | None, value: Column) -> Column:
@@ -30,9 +33,9 @@ def kpi_aggregates(cond: Column | None = None, prefix: str = "") -> list[Column]
     ok = _true(cond)
     return [
         F.count_if(ok).alias(f"{prefix}total_count"),
-        F.coalesce(F.sum(_where(cond, F.col("debt_amount"))).cast(TOTAL_TYPE), _ZERO).alias(f"{prefix}total_debt"),
-        F.coalesce(F.sum(_where(cond, F.col("paid_amount"))).cast(TOTAL_TYPE), _ZERO).alias(f"{prefix}total_paid"),
-        F.coalesce(F.sum(_where(cond, F.col("remaining_amount"))).cast(TOTAL_TYPE), _ZERO).alias(f"{prefix}total_remaining"),
+        F.coalesce(F.sum(_where(cond, F.col("debt_amount"))).cast(TOTAL_TYPE), _zero()).alias(f"{prefix}total_debt"),
+        F.coalesce(F.sum(_where(cond, F.col("paid_amount"))).cast(TOTAL_TYPE), _zero()).alias(f"{prefix}total_paid"),
+        F.coalesce(F.sum(_where(cond, F.col("remaining_amount"))).cast(TOTAL_TYPE), _zero()).alias(f"{prefix}total_remaining"),
         F.count_if(ok & (F.col("status") == SETTLED)).alias(f"{prefix}settled_count"),
         F.count_if(ok & (F.col("status") == ACTIVE)).alias(f"{prefix}active_count"),
     ]
@@ -134,7 +137,7 @@ def kpis_per_load(ledger: DataFrame, loads: DataFrame) -> DataFrame:
     filled = joined.select(
         "load_id", "loaded_at",
         F.coalesce("total_count", F.lit(0).cast("bigint")).alias("total_count"),
-        *[F.coalesce(c, _ZERO).alias(c) for c in ("total_debt", "total_paid", "total_remaining")],
+        *[F.coalesce(c, _zero()).alias(c) for c in ("total_debt", "total_paid", "total_remaining")],
         *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("settled_count", "active_count")],
     )
     return filled.select("*", percent_paid(F.col("total_debt"), F.col("total_paid")).alias("pct_paid"))

@@ -19,26 +19,38 @@ from ledgerwise.session import checkpoint_root
 _ROW_BITS = 33
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position", start: int = 1) -> DataFrame:
-    """Add ``name`` = start, start+1, ... following ``order`` (which must be total).
+def number_rows_with_total(df: DataFrame, order: list[Column], name: str = "position",
+                           start: int = 1) -> tuple[DataFrame, int]:
+    """Add ``name`` = start, start+1, ... following ``order`` (which must be total),
+    and return the number of rows too.
 
     The result keeps the sorted layout: partition i holds positions before
-    partition i+1, each partition in order.
+    partition i+1, each partition in order.  Only one count per partition
+    reaches the driver.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
     ranked = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    counts = sorted((r[0], r[1]) for r in ranked.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets.append((part, total))
+        total += n
+    offsets_df = spark.createDataFrame(offsets, "_part int, _offset bigint")
     local = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
-    out = ranked.join(F.broadcast(offsets), "_part")
+    out = ranked.join(F.broadcast(offsets_df), "_part")
     out = out.withColumn(name, F.lit(start).cast("bigint") + F.col("_offset") + local)
-    return out.drop("_part", "_row", "_offset").sortWithinPartitions(name)
+    return out.drop("_part", "_row", "_offset").sortWithinPartitions(name), total
+
+
+def number_rows(df: DataFrame, order: list[Column], name: str = "position", start: int = 1) -> DataFrame:
+    """Add ``name`` = start, start+1, ... following ``order``; see ``number_rows_with_total``."""
+    return number_rows_with_total(df, order, name, start)[0]
 
 
 def report_order_columns() -> list[Column]:
