@@ -9,6 +9,8 @@ about a search.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,10 @@ from ledgerwise.functions import (
     term_note,
 )
 from ledgerwise.operators import compare, constraints, filters, kpis, ordering
-from ledgerwise.plans import ingest
-
+from ledgerwise.plans import ingest, reports
+from ledgerwise.session import work_dir
 from ledgerwise.sources import sheets
 from ledgerwise.sources.tables import (
-
     read_current,
     read_table,
     recorded_load_ids,
@@ -267,3 +268,38 @@ def latest_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordering.latest_load(_t(spark, tables_dir, "loads"))
 
 
+
+
+# ---------------------------------------------------------------- reports
+
+def detail_report(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "") -> DataFrame:
+    return reports.detail_report(read_current(spark, tables_dir), option, q)
+
+
+def export_spreadsheet(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "",
+                       out_root: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Write the spreadsheet export dataset (under ``out_root``, by default a new
+    folder in the checkpoint root) and return its rows."""
+    out_root = out_root or work_dir(spark, "exports")
+    _, rows = reports.write_export(read_current(spark, tables_dir), out_root, option, q, now)
+    return rows
+
+
+def printed_report_rows(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "",
+                        out_root: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Write the printable report (rows and summary) and return its rows."""
+    out_root = out_root or work_dir(spark, "exports")
+    cur = read_current(spark, tables_dir)
+    reports.export_documents(cur, out_root, option, q, now)
+    return reports.printed_report_rows(cur, option, q)
+
+
+def report_summary(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "",
+                   now: dt.datetime | None = None) -> DataFrame:
+    return reports.report_summary(read_current(spark, tables_dir), option, q, now)
+
+
+def export_documents(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "",
+                     out_root: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    out_root = out_root or work_dir(spark, "exports")
+    return reports.export_documents(read_current(spark, tables_dir), out_root, option, q, now)

@@ -73,6 +73,29 @@ class LedgerStore:
     def quarantine_path(self) -> str:
         return table_path(self.root, "quarantine")
 
+    @property
+    def sources_path(self) -> str:
+        return table_path(self.root, "row_sources")
+
+    def row_sources(self) -> DataFrame:
+        """Where each loaded row came from: (id, upload_id, source_row, load_id)."""
+        return self.spark.read.schema("id bigint, upload_id bigint, source_row bigint, load_id bigint") \
+            .parquet(self.sources_path)
+
+    def current_with_sources(self) -> DataFrame:
+        """Current snapshot rows with the upload and sheet row each came from.
+
+        Both sides are read from the current load's partition only; the join on
+        id is an ordinary shuffle join (ids are unique within a load).
+        """
+        load_id = self.current_load_id()
+        rows = self.current()
+        if load_id is None:
+            src = self.spark.createDataFrame([], "id bigint, upload_id bigint, source_row bigint")
+        else:
+            src = self.row_sources().where(F.col("load_id") == F.lit(load_id)).drop("load_id")
+        return rows.join(src, "id", "inner")
+
     def ledger(self) -> DataFrame:
         return read_table(self.spark, self.root, "ledger")
 
@@ -174,6 +197,8 @@ class LedgerStore:
         numbered, total = number_rows_with_total(rows, [F.col("upload_id"), F.col("source_row")], name="id", start=start)
         backup, _ = self.backup_current(now)
         self._write_partition(numbered, load_id)
+        numbered.select("id", "upload_id", "source_row").write.mode("overwrite") \
+            .parquet(f"{self.sources_path}/load_id={load_id}")
         self._append_load(load_id, now, source, total, backup)
         return load_id, total, snapshot(self.ledger(), load_id).select(*LEDGER_COLUMNS)
 
