@@ -37,7 +37,9 @@ CSV_WRITE = {
     "header": "true", "quote": '"', "escape": '"', "emptyValue": '""', "nullValue": None,
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
-CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+# Reading back: a quoted "" is empty text and an unquoted empty field is null
+# (the null marker is set to a character that never appears in the data).
+CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\u0000",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
