@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from ledgerwise.schema import ACTIVE, AMOUNT_LIMIT, AMOUNT_TYPE, NULL_LIKE_TEXTS
 
-# Outer whitespace as Python's str.strip() sees it: Unicode White_Space plus the
-# information separators U+001C..U+001F.
-_OUTER_WS = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Characters that Python's str.strip() removes by default (Unicode White_Space
+# plus the information separators U+001C..U+001F), read from Python's own
+# Unicode database; the last one is U+3000.
+OUTER_WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 # A plain decimal numeral: optional sign, digits with optional fraction,
 # optional exponent.  No locale separators, currency signs, hex or suffixes.
 _NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INFINITY = r"^[+-]?(inf|infinity)$"
+_INFINITY = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove outer Unicode whitespace (tabs, newlines, no-break spaces, U+001C..U+001F)."""
-    return F.regexp_replace(c, _OUTER_WS, "")
+    """Remove outer Unicode whitespace (tabs, newlines, no-break spaces, U+001C..U+001F).
+
+    A plain character-set trim, no regular expression.
+    """
+    return F.btrim(c, F.lit(OUTER_WHITESPACE))
 
 
 def strip_upper(c: Column) -> Column:
@@ -68,7 +72,7 @@ def coerce_amount(cell: Column, kind: Column) -> Column:
 def amount_out_of_range(cell: Column, kind: Column) -> Column:
     """True for an amount that reads as a number of magnitude >= 10^12 or infinity."""
     t, is_numeral = _numeral_text(cell, kind)
-    infinite = (~cell_is_empty(cell, kind)) & F.lower(t).rlike(_INFINITY)
+    infinite = (~cell_is_empty(cell, kind)) & F.lower(t).isin(*_INFINITY)
     big = is_numeral & (F.abs(t.try_cast("double")) >= float(AMOUNT_LIMIT))
     return F.coalesce(infinite | big, F.lit(False))
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.operators.joins import broadcast_if_small
 from ledgerwise.schema import DATA_SHEET, REQUIRED_NAMES
 from ledgerwise.sources.sheets import (
     FIELDS,
@@ -56,32 +57,57 @@ def _data_rows(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.where(F.col("sheet") == DATA_SHEET)
 
 
+def _field_rows(layout: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Data-sheet rows of uploads with passing headers, with blank flag and raw fields."""
+    rows = _data_rows(sheet_rows).join(broadcast_if_small(layout), "upload_id", "inner")
+    return rows.select("upload_id", "source_row", is_blank().alias("blank"), *extracted_fields(rows))
+
+
+def _bad(flags: dict) -> F.Column:
+    bad_any = F.lit(False)
+    for cond in flags.values():
+        bad_any = bad_any | cond
+    return bad_any
+
+
 def row_stats(headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Per upload with passing headers: last non-blank row, first blank row, and
-    which row rules non-blank rows break (with their distinct count)."""
+    which row rules non-blank rows break.  Copies of a row change none of these,
+    so no de-duplication is needed here."""
     layout = headers.where("headers_ok").select("upload_id", *[f"pos_{f}" for f in FIELDS])
-    rows = _data_rows(sheet_rows).join(layout, "upload_id", "inner")
-    rows = rows.select("upload_id", "source_row", is_blank().alias("blank"), *extracted_fields(rows))
+    rows = _field_rows(layout, sheet_rows)
     flags = row_rule_flags()
     nonblank = ~F.col("blank")
-    bad_any = F.lit(False)
-    for cond in flags.values():
-        bad_any = bad_any | cond
     return rows.groupBy("upload_id").agg(
         F.max(F.when(nonblank, F.col("source_row"))).alias("last_row"),
         F.min(F.when(F.col("blank"), F.col("source_row"))).alias("first_blank"),
-        F.count_distinct(F.when(nonblank & bad_any, F.col("source_row"))).alias("bad_nonblank"),
         *[F.bool_or(nonblank & cond).alias(f"any_{name}") for name, cond in flags.items()],
     )
 
 
+def bad_row_counts(verdicts: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Distinct kept rows breaking a rule, per upload with passing headers:
+    bad non-blank rows plus blank rows before the last non-blank one.  Only
+    those (rare) rows reach the de-duplication."""
+    layout = broadcast_if_small(
+        verdicts.where("headers_ok").select("upload_id", "last_row", *[f"pos_{f}" for f in FIELDS])
+    )
+    rows = _data_rows(sheet_rows).join(layout, "upload_id", "inner")
+    rows = rows.select("upload_id", "source_row", "last_row", is_blank().alias("blank"), *extracted_fields(rows))
+    bad = F.when(F.col("blank"), F.col("source_row") < F.col("last_row")).otherwise(_bad(row_rule_flags()))
+    return (
+        rows.where(bad).select("upload_id", "source_row").distinct()
+        .groupBy("upload_id").agg(F.count(F.lit(1)).alias("bad_rows"))
+    )
+
+
 def judge_uploads(uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: DataFrame,
                   count_bad_rows: bool = True) -> DataFrame:
     """One row per upload: verdict, reasons, missing columns, bad row count, and
     what cleaning its rows needs (field positions, last kept row).
 
     ``count_bad_rows`` adds the exact number of bad rows, which needs one more
-    (cheap) pass over blank rows only; acceptance alone does not need it.
+    pass that keeps only bad and blank rows; acceptance alone does not need it.
     """
     headers = upload_headers(uploads, sheet_headers)
     stats = row_stats(headers, sheet_rows)
@@ -101,17 +127,13 @@ def judge_uploads(uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: Data
     ]
     v = v.withColumn("reasons", F.array_sort(F.array_compact(F.array(*reasons))))
     v = v.withColumn("accepted", F.size("reasons") == 0)
+    # One small row per upload, read again by every later step: materialise it
+    # once so the pass over the sheet rows behind it runs once.
+    v = v.checkpoint(eager=True)
     if count_bad_rows:
-        blanks = (
-            _data_rows(sheet_rows).where(is_blank()).select("upload_id", "source_row")
-            .join(v.where("headers_ok").select("upload_id", "last_row"), "upload_id", "inner")
-            .where(F.col("source_row") < F.col("last_row"))
-            .groupBy("upload_id").agg(F.count_distinct("source_row").alias("interior_blanks"))
-        )
-        v = v.join(blanks, "upload_id", "left").withColumn(
-            "bad_rows",
-            F.when(checked, F.coalesce(F.col("bad_nonblank"), F.lit(0)) + F.coalesce(F.col("interior_blanks"), F.lit(0)))
-            .cast("bigint"),
+        counts = bad_row_counts(v, sheet_rows)
+        v = v.join(counts, "upload_id", "left").withColumn(
+            "bad_rows", F.when(checked, F.coalesce(F.col("bad_rows"), F.lit(0))).cast("bigint")
         )
     return v
 
@@ -119,7 +141,7 @@ def judge_uploads(uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: Data
 def accepted_rows(verdicts: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Cleaned kept rows of accepted uploads, copies removed."""
     keep = verdicts.where("accepted").select("upload_id", "last_row", *[f"pos_{f}" for f in FIELDS])
-    rows = _data_rows(sheet_rows).join(keep, "upload_id", "inner").where(F.col("source_row") <= F.col("last_row"))
+    rows = _data_rows(sheet_rows).join(broadcast_if_small(keep), "upload_id", "inner").where(F.col("source_row") <= F.col("last_row"))
     rows = distinct_rows(rows)
     rows = rows.select("upload_id", "source_row", *extracted_fields(rows))
     return rows.select("upload_id", "source_row", *clean_fields())

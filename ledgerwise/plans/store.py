@@ -215,7 +215,7 @@ class LedgerStore:
         rows (possibly none, when the passing workbooks hold no data).
         """
         candidates = latest_per_file_name(uploads.where(F.col("batch_id") == F.lit(batch_id)))
-        verdicts = judge_uploads(candidates, sheet_headers, sheet_rows).checkpoint(eager=True)
+        verdicts = judge_uploads(candidates, sheet_headers, sheet_rows)
         self._write_quarantine(verdicts, batch_id)
         n_accepted = verdicts.where("accepted").count()
         if n_accepted == 0:
@@ -238,7 +238,7 @@ class LedgerStore:
         info = seed.select("file_name", "batch_id").first()
         if info is None:
             return empty
-        verdicts = judge_uploads(seed, sheet_headers, sheet_rows).checkpoint(eager=True)
+        verdicts = judge_uploads(seed, sheet_headers, sheet_rows)
         verdict = verdicts.select("accepted", "reasons").first()
         if not verdict["accepted"]:
             raise ValueError(f"default workbook {info['file_name']!r} rejected: {', '.join(verdict['reasons'])}")
@@ -287,7 +287,7 @@ class LedgerStore:
         log as done, so no batch is loaded twice.
         """
         candidates = latest_per_file_name(uploads)
-        verdicts = judge_uploads(candidates, sheet_headers, sheet_rows).checkpoint(eager=True)
+        verdicts = judge_uploads(candidates, sheet_headers, sheet_rows)
         per_batch = {
             r["batch_id"]: (r["accepted"], r["rejected"])
             for r in verdicts.groupBy("batch_id").agg(

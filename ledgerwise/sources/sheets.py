@@ -22,6 +22,7 @@ from ledgerwise.functions import (
     serialize_term,
     strip_ws,
 )
+from ledgerwise.operators.joins import broadcast_if_small
 from ledgerwise.schema import AMOUNT_FIELDS, FIELD_OF_HEADER, REQUIRED_HEADERS, REQUIRED_NAMES
 
 ROW_KEY = ["upload_id", "sheet", "source_row"]
@@ -49,11 +50,13 @@ def sheet_layout(sheet_headers: DataFrame) -> DataFrame:
     """One row per (upload_id, sheet): for each required field, how many
     positions carry its header (``n_<field>``) and its position when exactly one
     does (``pos_<field>``), plus ``missing`` (absent names in contract order)."""
-    th = trim_headers(sheet_headers)
+    # Copies of a header cell count once; the header table is small, so
+    # removing them first keeps the counts below simple per-group sums.
+    th = trim_headers(sheet_headers.dropDuplicates(["upload_id", "sheet", "position"]))
     aggs = []
     for name, field in REQUIRED_HEADERS:
         hit = F.col("header_trimmed") == F.lit(name)
-        aggs.append(F.count_distinct(F.when(hit, F.col("position"))).alias(f"n_{field}"))
+        aggs.append(F.count_if(hit).alias(f"n_{field}"))
         aggs.append(F.min(F.when(hit, F.col("position"))).alias(f"_first_{field}"))
     layout = th.groupBy(*SHEET_KEY).agg(*aggs)
     cols = [F.col(c) for c in SHEET_KEY]
@@ -102,7 +105,7 @@ def field_kind(field: str) -> Column:
 def with_layout(rows: DataFrame, layout: DataFrame, *fields: str) -> DataFrame:
     """Rows of sheets whose layout places every one of ``fields`` exactly once."""
     keep = layout.where(has_fields(*fields)).select(*SHEET_KEY, *[f"pos_{f}" for f in FIELDS])
-    return rows.join(keep, SHEET_KEY, "inner")
+    return rows.join(broadcast_if_small(keep), SHEET_KEY, "inner")
 
 
 def rename_and_prune(sheet_headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -158,7 +161,7 @@ def sheet_ends(sheet_rows: DataFrame) -> DataFrame:
 def blank_rows(sheet_rows: DataFrame) -> DataFrame:
     """Blank rows, 'trailing' after the last non-blank row of their sheet, else 'interior'."""
     blanks = distinct_rows(sheet_rows.where(is_blank()).select(*ROW_KEY))
-    ends = sheet_ends(sheet_rows)
+    ends = broadcast_if_small(sheet_ends(sheet_rows))
     out = blanks.join(ends, SHEET_KEY, "left")
     trailing = F.col("last_row").isNull() | (F.col("source_row") > F.col("last_row"))
     return out.select(*ROW_KEY, F.when(trailing, "trailing").otherwise("interior").alias("placement"))
@@ -194,7 +197,7 @@ def row_violations(sheet_headers: DataFrame, sheet_rows: DataFrame) -> DataFrame
     """
     layout = sheet_layout(sheet_headers)
     rows = with_layout(distinct_rows(sheet_rows), layout, *FIELDS)
-    ends = sheet_ends(sheet_rows)
+    ends = broadcast_if_small(sheet_ends(sheet_rows))
     rows = rows.join(ends, SHEET_KEY, "left").where(F.col("source_row") <= F.col("last_row"))
     rows = rows.select(*ROW_KEY, *extracted_fields(rows))
     flags = row_rule_flags()
