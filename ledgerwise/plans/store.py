@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwise.operators.joins import restrict_to
 from ledgerwise.operators.ordering import number_rows_with_total
 from ledgerwise.plans.ingest import accepted_rows, judge_uploads, latest_per_file_name, quarantine
 from ledgerwise.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, LOADS_SCHEMA
@@ -215,6 +216,8 @@ class LedgerStore:
         rows (possibly none, when the passing workbooks hold no data).
         """
         candidates = latest_per_file_name(uploads.where(F.col("batch_id") == F.lit(batch_id)))
+        sheet_headers = restrict_to(sheet_headers, candidates, "upload_id")
+        sheet_rows = restrict_to(sheet_rows, candidates, "upload_id")
         verdicts = judge_uploads(candidates, sheet_headers, sheet_rows)
         self._write_quarantine(verdicts, batch_id)
         n_accepted = verdicts.where("accepted").count()
@@ -238,6 +241,8 @@ class LedgerStore:
         info = seed.select("file_name", "batch_id").first()
         if info is None:
             return empty
+        sheet_headers = restrict_to(sheet_headers, seed, "upload_id")
+        sheet_rows = restrict_to(sheet_rows, seed, "upload_id")
         verdicts = judge_uploads(seed, sheet_headers, sheet_rows)
         verdict = verdicts.select("accepted", "reasons").first()
         if not verdict["accepted"]:

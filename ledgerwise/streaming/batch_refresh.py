@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwise.operators.joins import restrict_to
 from ledgerwise.plans.ingest import judge_uploads, latest_per_file_name, quarantine
 from ledgerwise.plans.store import LedgerStore, path_exists
 from ledgerwise.schema import UPLOADS_SCHEMA
@@ -64,7 +65,8 @@ class StreamingRefresh:
         arrived = arrived.select(*[f.name for f in UPLOADS_SCHEMA.fields])
         arrived.write.mode("overwrite").parquet(f"{self._path('received')}/epoch={epoch_id}")
         fresh = self.spark.read.schema(UPLOADS_SCHEMA).parquet(f"{self._path('received')}/epoch={epoch_id}")
-        verdicts = judge_uploads(fresh, self.sheet_headers, self.sheet_rows)
+        verdicts = judge_uploads(fresh, restrict_to(self.sheet_headers, fresh, "upload_id"),
+                                 restrict_to(self.sheet_rows, fresh, "upload_id"))
         verdicts.select("upload_id", "batch_id", "accepted").write.mode("overwrite") \
             .parquet(f"{self._path('verdicts')}/epoch={epoch_id}")
         quarantine(verdicts).write.mode("overwrite").parquet(f"{self._path('quarantine')}/epoch={epoch_id}")
