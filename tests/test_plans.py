@@ -30,5 +30,5 @@ def test_current_snapshot_filter_reaches_the_scan(spark, data_root):
 
     plan = plan_of(jobs.dashboard_kpis(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(load_id), EqualTo(load_id,24)]" in plan
-    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
+    schemas = re.findall(r"ReadSchema: (struct<\S*)", plan)
     assert schemas and all("term:" not in s and "struct<id:" not in s for s in schemas)
