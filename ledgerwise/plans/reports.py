@@ -93,7 +93,8 @@ def report_summary(snapshot: DataFrame, option: str = "all", q: str | None = Non
         format_percent(F.col("pct_paid"), 1).alias("pct_paid_text"),
         share("settled_share").alias("settled_share_text"),
         share("active_share").alias("active_share_text"),
-        F.date_format(F.lit(now).cast("timestamp_ntz"), "dd/MM/yyyy 'às' HH:mm").alias("generated_at"),
+        # Formatted here from the wall-clock value, so no session time zone applies.
+        F.lit(now.strftime("%d/%m/%Y às %H:%M")).alias("generated_at"),
     )
 
 

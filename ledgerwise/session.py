@@ -13,10 +13,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # A ledger partition is replaced alone; other loads stay untouched.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Stored timestamps are local wall-clock times without a zone.
-    "spark.sql.timestampType": "TIMESTAMP_NTZ",
 }
 
 
