@@ -29,15 +29,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 LITERAL_IDS_MAX = 10_000
 
 
-def restrict_to(df: DataFrame, keys: DataFrame, column: str, max_literals: int = LITERAL_IDS_MAX) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among the values of ``keys[column]``.
+def restrict_to(frames: list[DataFrame], keys: DataFrame, column: str,
+                max_literals: int = LITERAL_IDS_MAX) -> list[DataFrame]:
+    """Rows of each of ``frames`` whose ``column`` is among the values of ``keys[column]``.
 
-    A short list becomes a literal ``IN`` filter that reaches the Parquet scan
-    (row groups whose statistics exclude every id are skipped); a longer one is
-    a left-semi join.
+    A short list (read once) becomes a literal ``IN`` filter that reaches the
+    Parquet scans, where row groups whose statistics exclude every id are
+    skipped; a longer one is a left-semi join.
     """
     ids = [r[0] for r in keys.select(column).distinct().limit(max_literals + 1).collect()]
     if len(ids) <= max_literals:
         ids = [i for i in ids if i is not None]
-        return df.where(F.col(column).isin(ids)) if ids else df.where(F.lit(False))
-    return df.join(keys.select(column).distinct(), column, "left_semi")
+        cond = F.col(column).isin(ids) if ids else F.lit(False)
+        return [df.where(cond) for df in frames]
+    distinct_keys = keys.select(column).distinct()
+    return [df.join(distinct_keys, column, "left_semi") for df in frames]

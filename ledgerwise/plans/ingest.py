@@ -134,7 +134,7 @@ def judge_uploads(uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: Data
         counts = bad_row_counts(v, sheet_rows)
         v = v.join(counts, "upload_id", "left").withColumn(
             "bad_rows", F.when(checked, F.coalesce(F.col("bad_rows"), F.lit(0))).cast("bigint")
-        )
+        ).checkpoint(eager=True)
     return v
 
 

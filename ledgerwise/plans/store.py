@@ -216,8 +216,7 @@ class LedgerStore:
         rows (possibly none, when the passing workbooks hold no data).
         """
         candidates = latest_per_file_name(uploads.where(F.col("batch_id") == F.lit(batch_id)))
-        sheet_headers = restrict_to(sheet_headers, candidates, "upload_id")
-        sheet_rows = restrict_to(sheet_rows, candidates, "upload_id")
+        sheet_headers, sheet_rows = restrict_to([sheet_headers, sheet_rows], candidates, "upload_id")
         verdicts = judge_uploads(candidates, sheet_headers, sheet_rows)
         self._write_quarantine(verdicts, batch_id)
         n_accepted = verdicts.where("accepted").count()
@@ -241,8 +240,7 @@ class LedgerStore:
         info = seed.select("file_name", "batch_id").first()
         if info is None:
             return empty
-        sheet_headers = restrict_to(sheet_headers, seed, "upload_id")
-        sheet_rows = restrict_to(sheet_rows, seed, "upload_id")
+        sheet_headers, sheet_rows = restrict_to([sheet_headers, sheet_rows], seed, "upload_id")
         verdicts = judge_uploads(seed, sheet_headers, sheet_rows)
         verdict = verdicts.select("accepted", "reasons").first()
         if not verdict["accepted"]:

@@ -65,8 +65,7 @@ class StreamingRefresh:
         arrived = arrived.select(*[f.name for f in UPLOADS_SCHEMA.fields])
         arrived.write.mode("overwrite").parquet(f"{self._path('received')}/epoch={epoch_id}")
         fresh = self.spark.read.schema(UPLOADS_SCHEMA).parquet(f"{self._path('received')}/epoch={epoch_id}")
-        verdicts = judge_uploads(fresh, restrict_to(self.sheet_headers, fresh, "upload_id"),
-                                 restrict_to(self.sheet_rows, fresh, "upload_id"))
+        verdicts = judge_uploads(fresh, *restrict_to([self.sheet_headers, self.sheet_rows], fresh, "upload_id"))
         verdicts.select("upload_id", "batch_id", "accepted").write.mode("overwrite") \
             .parquet(f"{self._path('verdicts')}/epoch={epoch_id}")
         quarantine(verdicts).write.mode("overwrite").parquet(f"{self._path('quarantine')}/epoch={epoch_id}")
