@@ -242,9 +242,14 @@ class LedgerStore:
             return empty
         sheet_headers, sheet_rows = restrict_to([sheet_headers, sheet_rows], seed, "upload_id")
         verdicts = judge_uploads(seed, sheet_headers, sheet_rows)
-        verdict = verdicts.select("accepted", "reasons").first()
+        verdict = verdicts.select("accepted", "reasons", "missing", "bad_rows").first()
         if not verdict["accepted"]:
-            raise ValueError(f"default workbook {info['file_name']!r} rejected: {', '.join(verdict['reasons'])}")
+            detail = ", ".join(verdict["reasons"])
+            if verdict["missing"]:
+                detail += f" (missing columns: {', '.join(verdict['missing'])})"
+            if verdict["bad_rows"]:
+                detail += f" ({verdict['bad_rows']} invalid rows)"
+            raise ValueError(f"default workbook {info['file_name']!r} rejected: {detail}")
         rows = accepted_rows(verdicts, sheet_rows)
         return self.load_rows(rows, now, f"{info['file_name']}{SEED_SUFFIX}")[2]
 
