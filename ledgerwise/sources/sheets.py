@@ -147,8 +147,9 @@ def null_like_cells(sheet_rows: DataFrame) -> DataFrame:
 
 
 def is_blank() -> Column:
-    """Every cell null (an empty list is blank)."""
-    return F.forall(F.coalesce(F.col("cells"), F.array().cast("array<string>")), lambda c: c.isNull())
+    """Every cell null (an empty list is blank).  Built from code-generated
+    array functions rather than a lambda."""
+    return F.size(F.array_compact(F.coalesce(F.col("cells"), F.array().cast("array<string>")))) == 0
 
 
 def sheet_ends(sheet_rows: DataFrame) -> DataFrame:
