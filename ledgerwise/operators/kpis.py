@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions import percent_paid
-from ledgerwise.operators.filters import check_pattern, combined_condition, search_condition, status_condition
-from ledgerwise.schema import ACTIVE, SETTLED, TOTAL_TYPE
+from ledgerwise.operators.filters import check_pattern, combined_condition
+from ledgerwise.schema import ACTIVE, SETTLED, STATUS_OPTIONS, TOTAL_TYPE
 
 
 
@@ -55,10 +55,7 @@ def derived_columns(prefix: str = "") -> list[Column]:
     ]
 
 
-KPI_COLUMNS = [
-    "total_count", "total_debt", "total_paid", "total_remaining", "settled_count",
-    "active_count", "pct_paid", "settled_share", "active_share",
-]
+AGGREGATE_COLUMNS = ["total_count", "total_debt", "total_paid", "total_remaining", "settled_count", "active_count"]
 
 
 def dashboard_kpis(snapshot: DataFrame, option: str = "all", q: str | None = None) -> DataFrame:
@@ -66,8 +63,7 @@ def dashboard_kpis(snapshot: DataFrame, option: str = "all", q: str | None = Non
     check_pattern(snapshot.sparkSession, q or "")
     cond = combined_condition(option, q)
     agg = snapshot.agg(F.count(F.lit(1)).alias("base_count"), *kpi_aggregates(cond))
-    return agg.select("base_count", *[c for c in KPI_COLUMNS if c not in ("pct_paid", "settled_share", "active_share")],
-                      *derived_columns())
+    return agg.select("base_count", *AGGREGATE_COLUMNS, *derived_columns())
 
 
 def ledger_totals(snapshot: DataFrame, option: str = "all", q: str | None = None) -> DataFrame:
@@ -104,26 +100,19 @@ def ledger_is_empty(snapshot: DataFrame, option: str = "all", q: str | None = No
 def kpis_status_matrix(snapshot: DataFrame, q: str | None = None) -> DataFrame:
     """KPIs for the options all, active and settled at once: one scan, one aggregate."""
     check_pattern(snapshot.sparkSession, q or "")
-    search = search_condition(q)
     aggs = []
-    for option in ("all", "active", "settled"):
-        conds = [c for c in (status_condition(option), search) if c is not None]
-        cond = None
-        for c in conds:
-            cond = c if cond is None else (cond & c)
-        aggs += kpi_aggregates(cond, prefix=f"{option}__")
+    for option in STATUS_OPTIONS:
+        aggs += kpi_aggregates(combined_condition(option, q), prefix=f"{option}__")
     wide = snapshot.agg(*aggs)
     rows = F.array(*[
         F.struct(
             F.lit(option).alias("option"),
-            *[F.col(f"{option}__{c}").alias(c) for c in
-              ("total_count", "total_debt", "total_paid", "total_remaining", "settled_count", "active_count")],
+            *[F.col(f"{option}__{c}").alias(c) for c in AGGREGATE_COLUMNS],
         )
-        for option in ("all", "active", "settled")
+        for option in STATUS_OPTIONS
     ])
     long = wide.select(F.inline(rows))
-    return long.select("option", "total_count", "total_debt", "total_paid", "total_remaining",
-                       "settled_count", "active_count", *derived_columns())
+    return long.select("option", *AGGREGATE_COLUMNS, *derived_columns())
 
 
 def kpis_per_load(ledger: DataFrame, loads: DataFrame) -> DataFrame:
