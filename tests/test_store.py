@@ -126,3 +126,35 @@ def test_publish_and_restore(spark, scratch):
     assert replica.restore_replica(fresh, f"{scratch}/nowhere").first()["outcome"] == "empty"
     assert replica.restore_replica(fresh, None).first()["outcome"] == "disabled"
     assert fresh.current().where(F.col("status") == "SIM").count() == 2
+
+
+def test_backup_round_trip_with_awkward_text(spark, scratch):
+    from decimal import Decimal
+
+    from ledgerwise.schema import LEDGER_SCHEMA, LOADS_SCHEMA
+
+    # Made-up names that stress CSV quoting: quotes, commas, newlines, padding, empty and null.
+    names = ['Aspas "duplas", e vírgula', "linha1\nlinha2", "  espaços  ", "", None, "\\barra", "tab\tfim"]
+    rows = [(i + 1, n, Decimal("1.5"), Decimal("-0.000001"), Decimal("999999999999.999999"), t, "SIM", 1)
+            for i, (n, t) in enumerate(zip(names, ["", " x ", "a,b", '"q"', "2026-01-01", "", "nota\n2"]))]
+    root = f"{scratch}/store"
+    spark.createDataFrame(rows, LEDGER_SCHEMA).write.partitionBy("load_id").parquet(f"{root}/ledger.parquet")
+    spark.createDataFrame([(1, dt.datetime(2026, 1, 1), "x", 7, None)], LOADS_SCHEMA).write.parquet(f"{root}/loads.parquet")
+    store = LedgerStore(spark, root)
+    name, _ = store.backup_current(dt.datetime(2026, 2, 3, 4, 5, 6))
+    assert name == "ledger_backup_20260203_040506_1.csv"
+    assert sorted(store.read_backup(name).collect(), key=lambda r: r["id"]) == \
+        sorted(store.current().collect(), key=lambda r: r["id"])
+
+
+def test_max_id_sees_unrecorded_partitions(spark, scratch):
+    from fixture_a import ledger_df, loads_df
+
+    root = f"{scratch}/store"
+    ledger_df(spark, load_id=1).write.partitionBy("load_id").parquet(f"{root}/ledger.parquet")
+    ledger_df(spark, load_id=2).withColumn("id", F.col("id") + 100).write.mode("append") \
+        .partitionBy("load_id").parquet(f"{root}/ledger.parquet")
+    loads_df(spark, ids=(1,)).write.parquet(f"{root}/loads.parquet")
+    store = LedgerStore(spark, root)
+    assert store.current().count() == 7
+    assert store.max_id() == 107
