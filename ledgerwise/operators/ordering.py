@@ -20,18 +20,26 @@ _ROW_BITS = 33
 
 
 def number_rows_with_total(df: DataFrame, order: list[Column], name: str = "position",
-                           start: int = 1) -> tuple[DataFrame, int]:
+                           start: int = 1, distinct_on: list[str] | None = None) -> tuple[DataFrame, int]:
     """Add ``name`` = start, start+1, ... following ``order`` (which must be total),
     and return the number of rows too.
 
+    ``distinct_on`` keeps one row of each group of copies sharing those columns;
+    when ``order`` sorts on exactly those columns, the sort's range exchange
+    already clusters the copies, so removing them costs no extra shuffle.
+
     The result keeps the sorted layout: partition i holds positions before
     partition i+1, each partition in order.  Only one count per partition
     reaches the driver.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    ordered = df.orderBy(*order)
+    if distinct_on:
+        copies = Window.partitionBy(*distinct_on).orderBy(*order)
+        ordered = ordered.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
     ranked = (
-        df.orderBy(*order)
+        ordered
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -138,11 +138,16 @@ def judge_uploads(uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: Data
     return v
 
 
-def accepted_rows(verdicts: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Cleaned kept rows of accepted uploads, copies removed."""
+def accepted_rows(verdicts: DataFrame, sheet_rows: DataFrame, remove_copies: bool = True) -> DataFrame:
+    """Cleaned kept rows of accepted uploads.
+
+    Copies of a sheet row are removed unless ``remove_copies`` is False, for
+    callers that sort by (upload_id, source_row) anyway and drop them there.
+    """
     keep = verdicts.where("accepted").select("upload_id", "last_row", *[f"pos_{f}" for f in FIELDS])
     rows = _data_rows(sheet_rows).join(broadcast_if_small(keep), "upload_id", "inner").where(F.col("source_row") <= F.col("last_row"))
-    rows = distinct_rows(rows)
+    if remove_copies:
+        rows = distinct_rows(rows)
     rows = rows.select("upload_id", "source_row", *extracted_fields(rows))
     return rows.select("upload_id", "source_row", *clean_fields())
 

@@ -192,12 +192,13 @@ class LedgerStore:
         """Replace the current snapshot with already validated rows.
 
         Ids continue after the greatest stored id in (upload_id, source_row)
-        order.  Steps: number, back up, write the partition, append the log row
+        order; copies of a sheet row (same upload and row) are written once.  Steps: number, back up, write the partition, append the log row
         last.  Returns (load_id, row count, written rows).
         """
         load_id = self.next_load_id()
         start = self.max_id() + 1
-        numbered, total = number_rows_with_total(rows, [F.col("upload_id"), F.col("source_row")], name="id", start=start)
+        numbered, total = number_rows_with_total(rows, [F.col("upload_id"), F.col("source_row")], name="id",
+                                                 start=start, distinct_on=["upload_id", "source_row"])
         backup, _ = self.backup_current(now)
         self._write_partition(numbered, load_id)
         numbered.select("id", "upload_id", "source_row").write.mode("overwrite") \
@@ -222,7 +223,7 @@ class LedgerStore:
         n_accepted = verdicts.where("accepted").count()
         if n_accepted == 0:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        rows = accepted_rows(verdicts, sheet_rows)
+        rows = accepted_rows(verdicts, sheet_rows, remove_copies=False)
         source = source or f"lote_{batch_id} ({n_accepted} arquivos)"
         return self.load_rows(rows, now, source)[2]
 
@@ -250,7 +251,7 @@ class LedgerStore:
             if verdict["bad_rows"]:
                 detail += f" ({verdict['bad_rows']} invalid rows)"
             raise ValueError(f"default workbook {info['file_name']!r} rejected: {detail}")
-        rows = accepted_rows(verdicts, sheet_rows)
+        rows = accepted_rows(verdicts, sheet_rows, remove_copies=False)
         return self.load_rows(rows, now, f"{info['file_name']}{SEED_SUFFIX}")[2]
 
     # -------------------------------------------------------------- replay
@@ -307,7 +308,7 @@ class LedgerStore:
             .partitionBy("batch_id").parquet(self.quarantine_path)
         staged_path = f"{staging_dir.rstrip('/')}/accepted_rows"
         batch_of = verdicts.where("accepted").select("upload_id", "batch_id")
-        staged = accepted_rows(verdicts, sheet_rows).join(batch_of, "upload_id")
+        staged = accepted_rows(verdicts, sheet_rows, remove_copies=False).join(batch_of, "upload_id")
         staged.write.mode("errorifexists").partitionBy("batch_id").parquet(staged_path)
 
         progress = self._progress()
