@@ -6,11 +6,12 @@ and every kept row is valid (name present, status SIM or NAO, amounts in
 range).  Blank rows after the last non-blank row are dropped; interior blank
 rows are kept and fail the upload.
 
-Plan shape: the verdict is a per-upload aggregate over the raw rows (partial
-aggregation absorbs one upload holding a large share of rows, and copies of a
-row only matter through distinct counts), joined to the small per-upload header
-layout; the cleaned output re-reads the rows of accepted uploads and removes
-copies with one shuffle keyed on (upload_id, sheet, source_row).
+Plan shape: the verdict comes from one pass over the raw rows, aggregated per
+upload (partial aggregation absorbs one upload holding a large share of rows;
+bad and blank rows keep their own groups so their copies count once), joined
+to the small per-upload header layout.  The cleaned output re-reads the rows of
+accepted uploads and removes copies with one shuffle keyed on
+(upload_id, sheet, source_row), or inside the id sort of a refresh.
 """
 
 from __future__ import annotations
@@ -71,44 +72,46 @@ def _bad(flags: dict) -> F.Column:
 
 
 def row_stats(headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Per upload with passing headers: last non-blank row, first blank row, and
-    which row rules non-blank rows break.  Copies of a row change none of these,
-    so no de-duplication is needed here."""
+    """Per upload with passing headers, in one pass over its rows: last non-blank
+    row, first blank row, which row rules non-blank rows break, and the exact
+    number of distinct kept rows breaking a rule.
+
+    The pass groups by (upload, row number of a bad or blank row): every clean
+    row falls in one group per upload, which partial aggregation folds before
+    the shuffle, while the rare bad or blank rows keep a group each, so their
+    copies count once.  The per-upload figures then come from that small result.
+    """
     layout = headers.where("headers_ok").select("upload_id", *[f"pos_{f}" for f in FIELDS])
     rows = _field_rows(layout, sheet_rows)
     flags = row_rule_flags()
-    nonblank = ~F.col("blank")
-    return rows.groupBy("upload_id").agg(
+    blank = F.col("blank")
+    nonblank = ~blank
+    bad = nonblank & _bad(flags)
+    groups = rows.groupBy("upload_id", F.when(blank | bad, F.col("source_row")).alias("special")).agg(
         F.max(F.when(nonblank, F.col("source_row"))).alias("last_row"),
-        F.min(F.when(F.col("blank"), F.col("source_row"))).alias("first_blank"),
+        F.min(F.when(blank, F.col("source_row"))).alias("first_blank"),
+        F.bool_or(bad).alias("bad_row"),
         *[F.bool_or(nonblank & cond).alias(f"any_{name}") for name, cond in flags.items()],
     )
-
-
-def bad_row_counts(verdicts: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Distinct kept rows breaking a rule, per upload with passing headers:
-    bad non-blank rows plus blank rows before the last non-blank one.  Only
-    those (rare) rows reach the de-duplication."""
-    layout = broadcast_if_small(
-        verdicts.where("headers_ok").select("upload_id", "last_row", *[f"pos_{f}" for f in FIELDS])
+    per_upload = groups.groupBy("upload_id").agg(
+        F.max("last_row").alias("last_row"),
+        F.min("first_blank").alias("first_blank"),
+        *[F.bool_or(f"any_{name}").alias(f"any_{name}") for name in flags],
     )
-    rows = _data_rows(sheet_rows).join(layout, "upload_id", "inner")
-    rows = rows.select("upload_id", "source_row", "last_row", is_blank().alias("blank"), *extracted_fields(rows))
-    bad = F.when(F.col("blank"), F.col("source_row") < F.col("last_row")).otherwise(_bad(row_rule_flags()))
-    return (
-        rows.where(bad).select("upload_id", "source_row").distinct()
-        .groupBy("upload_id").agg(F.count(F.lit(1)).alias("bad_rows"))
+    special = groups.where(F.col("special").isNotNull()).select("upload_id", "special", "bad_row") \
+        .join(per_upload.select("upload_id", "last_row"), "upload_id")
+    counted = special.groupBy("upload_id").agg(
+        F.count_if(F.col("bad_row") | (F.col("special") < F.col("last_row"))).alias("bad_rows")
+    )
+    return per_upload.join(counted, "upload_id", "left").withColumn(
+        "bad_rows", F.coalesce(F.col("bad_rows"), F.lit(0)).cast("bigint")
     )
 
 
-def judge_uploads(uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: DataFrame,
-                  count_bad_rows: bool = True) -> DataFrame:
+def judge_uploads(uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """One row per upload: verdict, reasons, missing columns, bad row count, and
-    what cleaning its rows needs (field positions, last kept row).
-
-    ``count_bad_rows`` adds the exact number of bad rows, which needs one more
-    pass that keeps only bad and blank rows; acceptance alone does not need it.
-    """
+    what cleaning its rows needs (field positions, last kept row).  One pass
+    over the sheet rows."""
     headers = upload_headers(uploads, sheet_headers)
     stats = row_stats(headers, sheet_rows)
     v = headers.join(stats, "upload_id", "left")
@@ -127,15 +130,10 @@ def judge_uploads(uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: Data
     ]
     v = v.withColumn("reasons", F.array_sort(F.array_compact(F.array(*reasons))))
     v = v.withColumn("accepted", F.size("reasons") == 0)
+    v = v.withColumn("bad_rows", F.when(checked, F.coalesce(F.col("bad_rows"), F.lit(0))).cast("bigint"))
     # One small row per upload, read again by every later step: materialise it
     # once so the pass over the sheet rows behind it runs once.
-    v = v.checkpoint(eager=True)
-    if count_bad_rows:
-        counts = bad_row_counts(v, sheet_rows)
-        v = v.join(counts, "upload_id", "left").withColumn(
-            "bad_rows", F.when(checked, F.coalesce(F.col("bad_rows"), F.lit(0))).cast("bigint")
-        ).checkpoint(eager=True)
-    return v
+    return v.checkpoint(eager=True)
 
 
 def accepted_rows(verdicts: DataFrame, sheet_rows: DataFrame, remove_copies: bool = True) -> DataFrame:
@@ -153,7 +151,7 @@ def accepted_rows(verdicts: DataFrame, sheet_rows: DataFrame, remove_copies: boo
 
 
 def ingest_workbooks(uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    verdicts = judge_uploads(uploads, sheet_headers, sheet_rows, count_bad_rows=False)
+    verdicts = judge_uploads(uploads, sheet_headers, sheet_rows)
     return accepted_rows(verdicts, sheet_rows).select(*INGEST_COLUMNS)
 
 
