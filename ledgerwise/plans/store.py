@@ -172,8 +172,10 @@ class LedgerStore:
     def _write_partition(self, rows: DataFrame, load_id: int) -> None:
         """Write the rows of one load as its own partition directory.
 
-        Overwriting exactly this partition's path replaces what an interrupted
-        attempt left there, also when the new load has no rows at all.
+        ``load_id`` is always one above the greatest recorded load, so no
+        recorded snapshot lives in this partition; overwriting exactly its path
+        replaces only what an interrupted attempt left there, also when the new
+        load has no rows at all.
         """
         out = rows.select(*[c for c in LEDGER_COLUMNS if c != "load_id"])
         out.write.mode("overwrite").parquet(f"{self.ledger_path}/load_id={load_id}")
