@@ -83,20 +83,24 @@ def row_stats(headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """
     layout = headers.where("headers_ok").select("upload_id", *[f"pos_{f}" for f in FIELDS])
     rows = _field_rows(layout, sheet_rows)
-    flags = row_rule_flags()
+    names = list(row_rule_flags())
+    # Each rule is evaluated once, in a projection; the aggregate reads booleans.
+    rows = rows.select("upload_id", "source_row", "blank",
+                       *[cond.alias(f"rule_{name}") for name, cond in row_rule_flags().items()])
     blank = F.col("blank")
     nonblank = ~blank
-    bad = nonblank & _bad(flags)
-    groups = rows.groupBy("upload_id", F.when(blank | bad, F.col("source_row")).alias("special")).agg(
+    bad = nonblank & _bad({name: F.col(f"rule_{name}") for name in names})
+    rows = rows.withColumn("bad", bad)
+    groups = rows.groupBy("upload_id", F.when(blank | F.col("bad"), F.col("source_row")).alias("special")).agg(
         F.max(F.when(nonblank, F.col("source_row"))).alias("last_row"),
         F.min(F.when(blank, F.col("source_row"))).alias("first_blank"),
-        F.bool_or(bad).alias("bad_row"),
-        *[F.bool_or(nonblank & cond).alias(f"any_{name}") for name, cond in flags.items()],
+        F.bool_or("bad").alias("bad_row"),
+        *[F.bool_or(nonblank & F.col(f"rule_{name}")).alias(f"any_{name}") for name in names],
     )
     per_upload = groups.groupBy("upload_id").agg(
         F.max("last_row").alias("last_row"),
         F.min("first_blank").alias("first_blank"),
-        *[F.bool_or(f"any_{name}").alias(f"any_{name}") for name in flags],
+        *[F.bool_or(f"any_{name}").alias(f"any_{name}") for name in names],
     )
     special = groups.where(F.col("special").isNotNull()).select("upload_id", "special", "bad_row") \
         .join(per_upload.select("upload_id", "last_row"), "upload_id")
