@@ -139,10 +139,14 @@ def upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense ids for every accepted sheet row, after the greatest stored id, in
-    (upload_id, source_row) order."""
-    rows = ingest_workbooks(spark, tables_dir).select("upload_id", "source_row")
+    (upload_id, source_row) order.  Copies of a sheet row are dropped inside the
+    numbering sort, so the rows are shuffled once."""
+    uploads, headers, rows = (_t(spark, tables_dir, t) for t in ("uploads", "sheet_headers", "sheet_rows"))
+    verdicts = ingest.judge_uploads(uploads, headers, rows)
+    accepted = ingest.accepted_rows(verdicts, rows, remove_copies=False).select("upload_id", "source_row")
     start = (_t(spark, tables_dir, "ledger").agg(F.max("id")).first()[0] or 0) + 1
-    numbered = ordering.number_rows(rows, [F.col("upload_id"), F.col("source_row")], name="id", start=start)
+    numbered = ordering.number_rows(accepted, [F.col("upload_id"), F.col("source_row")], name="id", start=start,
+                                    distinct_on=["upload_id", "source_row"])
     return numbered.select("upload_id", "source_row", "id")
 
 

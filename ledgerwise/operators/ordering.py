@@ -56,9 +56,10 @@ def number_rows_with_total(df: DataFrame, order: list[Column], name: str = "posi
     return out.drop("_part", "_row", "_offset").sortWithinPartitions(name), total
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position", start: int = 1) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], name: str = "position", start: int = 1,
+                distinct_on: list[str] | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order``; see ``number_rows_with_total``."""
-    return number_rows_with_total(df, order, name, start)[0]
+    return number_rows_with_total(df, order, name, start, distinct_on)[0]
 
 
 def report_order_columns() -> list[Column]:
