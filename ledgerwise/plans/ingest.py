@@ -96,7 +96,7 @@ def row_stats(headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
         F.min(F.when(blank, F.col("source_row"))).alias("first_blank"),
         F.bool_or("bad").alias("bad_row"),
         *[F.bool_or(nonblank & F.col(f"rule_{name}")).alias(f"any_{name}") for name in names],
-    )
+    ).checkpoint(eager=True)  # small, and read three times below: the scan runs once
     per_upload = groups.groupBy("upload_id").agg(
         F.max("last_row").alias("last_row"),
         F.min("first_blank").alias("first_blank"),
