@@ -81,6 +81,10 @@ def repeated_debt_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.repeated_debt_rows(read_current(spark, tables_dir))
 
 
+def repeated_debt_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.repeated_debt_copies(read_current(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- sheet cleaning
 
 def trim_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
