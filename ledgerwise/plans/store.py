@@ -114,15 +114,15 @@ class LedgerStore:
     def next_load_id(self) -> int:
         return (self.current_load_id() or 0) + 1
 
-    def max_id(self) -> int:
+    def max_id(self, current: int | None = None) -> int:
         """Greatest stored debt id, counting unrecorded partitions too.
 
         Ids only grow from load to load, so the partitions from the current load
-        on are read first (pruned); the whole ledger is read only if those hold
-        no row.
+        (``current``, looked up when not given) on are read first (pruned); the
+        whole ledger is read only if those hold no row.
         """
         ledger = self.ledger()
-        cur = self.current_load_id()
+        cur = current if current is not None else self.current_load_id()
         top = None
         if cur is not None:
             top = ledger.where(F.col("load_id") >= cur).agg(F.max("id")).first()[0]
@@ -148,15 +148,16 @@ class LedgerStore:
     def backup_name(self, now: dt.datetime, load_id: int) -> str:
         return f"{BACKUP_PREFIX}{now.strftime('%Y%m%d_%H%M%S')}_{load_id}.csv"
 
-    def backup_current(self, now: dt.datetime) -> tuple[str | None, DataFrame]:
+    def backup_current(self, now: dt.datetime, load_id: int | None = None) -> tuple[str | None, DataFrame]:
         """Write the current snapshot as CSV before it is replaced.
 
         Returns the backup name (None when the snapshot has no rows, and then
         nothing is written) and the backed-up rows.  A complete backup of the
-        same snapshot and time left by an interrupted run is reused.
+        same snapshot and time left by an interrupted run is reused.  ``load_id``
+        is the current load when the caller already knows it.
         """
-        load_id = self.current_load_id()
-        cur = self.current()
+        load_id = load_id if load_id is not None else self.current_load_id()
+        cur = snapshot(self.ledger(), load_id).select(*LEDGER_COLUMNS)
         if load_id is None or cur.isEmpty():
             return None, cur.where(F.lit(False))
         name = self.backup_name(now, load_id)
@@ -194,14 +195,16 @@ class LedgerStore:
         """Replace the current snapshot with already validated rows.
 
         Ids continue after the greatest stored id in (upload_id, source_row)
-        order; copies of a sheet row (same upload and row) are written once.  Steps: number, back up, write the partition, append the log row
-        last.  Returns (load_id, row count, written rows).
+        order; copies of a sheet row (same upload and row) are written once.
+        Steps: number, back up, write the partition, append the log row last.
+        Returns (load_id, row count, written rows).
         """
-        load_id = self.next_load_id()
-        start = self.max_id() + 1
+        current = self.current_load_id()
+        load_id = (current or 0) + 1
+        start = self.max_id(current) + 1
         numbered, total = number_rows_with_total(rows, [F.col("upload_id"), F.col("source_row")], name="id",
                                                  start=start, distinct_on=["upload_id", "source_row"])
-        backup, _ = self.backup_current(now)
+        backup, _ = self.backup_current(now, current)
         self._write_partition(numbered, load_id)
         numbered.select("id", "upload_id", "source_row").write.mode("overwrite") \
             .parquet(f"{self.sources_path}/load_id={load_id}")
