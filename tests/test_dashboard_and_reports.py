@@ -128,3 +128,22 @@ def test_number_rows_dense_and_independent_of_partitioning(spark):
         assert total == 5000
         assert [r["n"] for r in rows] == list(range(11, 5011))
         assert [(r["k"], r["r"]) for r in rows] == sorted((r["k"], r["r"]) for r in rows)
+
+
+def test_numbering_spreads_a_hot_key(spark):
+    """One upload holding a third of all rows does not end up in one task."""
+    from pyspark.sql import functions as F
+    n = 30_000
+    rows = spark.range(0, n).select(
+        F.when(F.col("id") < n // 3, F.lit(1)).otherwise(F.col("id") % 500 + 2).alias("upload_id"),
+        F.col("id").alias("source_row"),
+    ).repartition(8)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")  # keep the 8 range partitions visible at this small size
+    try:
+        numbered = ordering.number_rows(rows, [F.col("upload_id"), F.col("source_row")], name="id")
+        sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    finally:
+        spark.conf.set(key, "true")
+    assert sum(sizes) == n and len(sizes) >= 4
+    assert max(sizes) <= 2 * n / len(sizes)
