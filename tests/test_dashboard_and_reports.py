@@ -147,3 +147,17 @@ def test_numbering_spreads_a_hot_key(spark):
         spark.conf.set(key, "true")
     assert sum(sizes) == n and len(sizes) >= 4
     assert max(sizes) <= 2 * n / len(sizes)
+
+
+def test_export_documents_round_trip(spark, scratch):
+    now = dt.datetime(2026, 7, 8, 9, 10)
+    docs = {r["document"]: r for r in reports.export_documents(ledger_df(spark), scratch, "all", "", now).collect()}
+    assert {k: v["rows"] for k, v in docs.items()} == {"spreadsheet": 7, "report_rows": 7, "report_summary": 1}
+    sheet = spark.read.parquet(docs["spreadsheet"]["path"]).orderBy("position").collect()
+    assert [tuple(r) for r in sheet] == [tuple(r) for r in reports.export_spreadsheet(ledger_df(spark)).orderBy("position").collect()]
+    printed = spark.read.options(header=True, multiLine=True, escape='"').schema(
+        "position bigint, client string, debt_text string, paid_text string, remaining_text string, "
+        "term_text string, status_text string").csv(docs["report_rows"]["path"]).orderBy("position").collect()
+    assert [tuple(r) for r in printed] == [tuple(r) for r in reports.printed_report_rows(ledger_df(spark)).orderBy("position").collect()]
+    summary = spark.read.options(header=True, escape='"').csv(docs["report_summary"]["path"]).first()
+    assert summary["generated_at"] == "08/07/2026 às 09:10" and summary["total_debt_text"] == "R$ 3.634,56"
