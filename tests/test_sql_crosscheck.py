@@ -11,9 +11,9 @@ import os
 import pytest
 from compare import diff, duckdb_rows
 
-from ledgerwise import jobs, reference_sql
+from ledgerwise import jobs, result_sql
 
-NAMES = sorted(reference_sql.available())
+NAMES = sorted(result_sql.available())
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -21,7 +21,7 @@ NAMES = sorted(reference_sql.available())
 def test_job_matches_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
     df = getattr(jobs, name)(spark, tables)
-    cols, expected = duckdb_rows(tables, reference_sql.load(name))
+    cols, expected = duckdb_rows(tables, result_sql.load(name))
     assert df.columns == cols
     msg = diff([tuple(r) for r in df.collect()], expected)
     assert not msg, msg
