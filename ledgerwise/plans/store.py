@@ -224,10 +224,20 @@ class LedgerStore:
         candidates = latest_per_file_name(uploads.where(F.col("batch_id") == F.lit(batch_id)))
         sheet_headers, sheet_rows = restrict_to([sheet_headers, sheet_rows], candidates, "upload_id")
         verdicts = judge_uploads(candidates, sheet_headers, sheet_rows)
+        return self.refresh_from_verdicts(verdicts, sheet_rows, batch_id, now, source)
+
+    def refresh_from_verdicts(self, verdicts: DataFrame, sheet_rows: DataFrame, batch_id: int,
+                              now: dt.datetime, source: str | None = None) -> DataFrame:
+        """The writing half of ``full_refresh``, for uploads already judged.
+
+        ``verdicts`` holds one row per upload of the batch as ``judge_uploads``
+        gives it; only the accepted uploads' rows are read again.
+        """
         self._write_quarantine(verdicts, batch_id)
         n_accepted = verdicts.where("accepted").count()
         if n_accepted == 0:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        (sheet_rows,) = restrict_to([sheet_rows], verdicts.where("accepted"), "upload_id")
         rows = accepted_rows(verdicts, sheet_rows, remove_copies=False)
         source = source or f"lote_{batch_id} ({n_accepted} arquivos)"
         return self.load_rows(rows, now, source)[2]

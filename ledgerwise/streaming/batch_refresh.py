@@ -12,7 +12,8 @@ handles each micro-batch with ``foreachBatch``:
 3. over everything received so far, apply the same-name rule per batch and
    find the newest batch holding an accepted upload;
 4. when that batch's set of accepted uploads differs from what was last
-   loaded, run a full refresh of it (backup, partition, audit row last).
+   loaded, refresh the ledger from it (backup, partition, audit row last),
+   reusing the verdicts kept in step 2.
 
 A late upload of an older batch never replaces a newer batch's snapshot; a late
 upload of the newest batch reloads it.  The final snapshot depends only on the
@@ -30,7 +31,6 @@ from ledgerwise.plans.store import LedgerStore, path_exists
 from ledgerwise.schema import UPLOADS_SCHEMA
 from ledgerwise.sources.tables import table_path
 
-VERDICT_SCHEMA = "upload_id bigint, batch_id bigint, accepted boolean"
 LOADED_SCHEMA = "epoch bigint, batch_id bigint, uploads bigint, id_sum bigint, id_max bigint"
 
 
@@ -53,7 +53,8 @@ class StreamingRefresh:
         return self.spark.read.schema(UPLOADS_SCHEMA).parquet(self._path("received"))
 
     def _verdicts(self) -> DataFrame:
-        return self.spark.read.schema(VERDICT_SCHEMA).parquet(self._path("verdicts"))
+        """Verdict rows of every upload received so far (one small row each)."""
+        return self.spark.read.parquet(self._path("verdicts")).drop("epoch")
 
     def _last_loaded(self):
         if not path_exists(self.spark, self._path("loaded")):
@@ -66,12 +67,11 @@ class StreamingRefresh:
         arrived.write.mode("overwrite").parquet(f"{self._path('received')}/epoch={epoch_id}")
         fresh = self.spark.read.schema(UPLOADS_SCHEMA).parquet(f"{self._path('received')}/epoch={epoch_id}")
         verdicts = judge_uploads(fresh, *restrict_to([self.sheet_headers, self.sheet_rows], fresh, "upload_id"))
-        verdicts.select("upload_id", "batch_id", "accepted").write.mode("overwrite") \
-            .parquet(f"{self._path('verdicts')}/epoch={epoch_id}")
+        verdicts.write.mode("overwrite").parquet(f"{self._path('verdicts')}/epoch={epoch_id}")
         quarantine(verdicts).write.mode("overwrite").parquet(f"{self._path('quarantine')}/epoch={epoch_id}")
 
-        effective = latest_per_file_name(self.received()).select("upload_id", "batch_id")
-        judged = effective.join(self._verdicts().select("upload_id", "accepted"), "upload_id")
+        effective = latest_per_file_name(self.received()).select("upload_id")
+        judged = self._verdicts().join(effective, "upload_id", "left_semi")
         target = judged.where("accepted").agg(F.max("batch_id")).first()[0]
         if target is None:
             return
@@ -82,9 +82,10 @@ class StreamingRefresh:
         if last is not None and (last["batch_id"], last["uploads"], last["id_sum"], last["id_max"]) == \
                 (target, sig["n"], sig["s"], sig["m"]):
             return
-        received = self.received()
-        now = received.where(F.col("batch_id") == target).agg(F.max("received_at")).first()[0]
-        self.store.full_refresh(received, self.sheet_headers, self.sheet_rows, batch_id=target, now=now)
+        now = self.received().where(F.col("batch_id") == target).agg(F.max("received_at")).first()[0]
+        # The batch's uploads were judged on arrival: reuse those verdicts.
+        batch_verdicts = judged.where(F.col("batch_id") == target)
+        self.store.refresh_from_verdicts(batch_verdicts, self.sheet_rows, batch_id=target, now=now)
         self.spark.createDataFrame([(epoch_id, target, sig["n"], sig["s"], sig["m"])], LOADED_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self._path("loaded"))
 
