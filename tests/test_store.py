@@ -158,3 +158,17 @@ def test_max_id_sees_unrecorded_partitions(spark, scratch):
     store = LedgerStore(spark, root)
     assert store.current().count() == 7
     assert store.max_id() == 107
+
+
+def test_empty_local_tables_never_block_a_restore(spark, scratch):
+    u = Uploads().add(1, SHEET_A, batch_id=1)
+    uploads, headers, rows = u.tables(spark)
+    source = LedgerStore(spark, f"{scratch}/source")
+    source.create_tables()
+    source.full_refresh(uploads, headers, rows, batch_id=1, now=clock(1))
+    target = f"{scratch}/replica"
+    assert replica.publish_replica(source, target).first()["outcome"] == "ok"
+    local = LedgerStore(spark, f"{scratch}/local")
+    local.create_tables()
+    assert tuple(replica.restore_replica(local, target).first()) == ("ok", 7)
+    assert sorted(local.current().collect()) == sorted(source.current().collect())
