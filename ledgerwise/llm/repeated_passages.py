@@ -4,9 +4,10 @@ Every 50-byte string that also starts in a document with a smaller doc_id is
 removed from the later one, wherever it stands.  Comparing all suffixes of a
 corpus in one place is impossible, so the work is dealt out by content:
 
-1. In every 50-byte window the 24-byte string with the smallest hash is the
-   window's anchor.  Equal windows have equal anchors, and neighbouring windows
-   mostly share one, so a document has few anchors.
+1. Documents whose whole text an earlier one has are found by their digest and
+   take no further part.  In every 50-byte window of the others, the 20-byte
+   string with the smallest hash is the window's anchor.  Equal windows have equal
+   anchors, and neighbouring windows mostly share one, so a document has few.
 2. Anchors that occur in one document only cannot belong to a repeated window.
    The hashes of the others return to their documents.
 3. The surroundings of those anchors, wide enough for all windows around them,
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +36,12 @@ from ledgerwise.llm.text_arrays import mix, powers, prefix_hash, slices, utf8
 from ledgerwise.session import checkpoint_root
 
 LENGTH = 50
-ANCHOR = 24
+ANCHOR = 20
 BLOCK_BYTES = 4 << 20  # text in a block of documents
 PARTITION_BLOCKS = 4
 _HASH_BITS = np.uint64(24)  # anchors are told apart by the upper 40 bits
 _END = 0xFF  # no UTF-8 text has this byte
-_NO_DOC = np.iinfo(np.int64).max  # stands for a null doc_id, which comes last
+_NO_DOC = np.iinfo(np.int64).max  # stands for a null doc_id, which no span has
 
 
 def _ended(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,20 +85,26 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, (hashes[at] >> _HASH_BITS).astype(np.int64)
 
 
-def _block_anchors(block: pa.Table) -> pa.Table:
+def _new_texts(block: pa.Table, copies: pa.ChunkedArray) -> Iterator[pa.Table]:
+    """Slices of a block without the rows whose doc_id is null or among ``copies``."""
+    known = pc.and_(pc.is_valid(block["doc_id"]), pc.invert(pc.is_in(block["doc_id"], value_set=copies.drop_null())))
+    yield from slices(block.filter(known).combine_chunks())
+
+
+def _block_anchors(block: pa.Table, copies: pa.Table) -> pa.Table:
     """Distinct anchors of a block of documents, and whether two of its documents share one."""
-    found = []
-    for part in slices(block.combine_chunks()):
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for part in _new_texts(block, copies["doc_id"]) if block.num_rows else ():
         data, starts, _ = _ended(part["text"].combine_chunks())
         at, anchor = anchors(data)
-        ids = pa.compute.fill_null(part["doc_id"], _NO_DOC).to_numpy()
+        ids = part["doc_id"].to_numpy()
         found.append((anchor, ids[np.searchsorted(starts, at, side="right") - 1] if len(at) else at))
     anchor, doc = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(anchor, kind="stable")
     anchor, doc = anchor[order], doc[order]
     at = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, np.int64)
     several = np.maximum.reduceat(doc, at) > np.minimum.reduceat(doc, at) if len(at) else np.zeros(0, bool)
-    number = np.full(len(at), block["block"][0].as_py(), np.int64)
+    number = np.full(len(at), block["block"][0].as_py() if len(at) else 0, np.int64)
     return pa.table({"anchor": anchor[at], "block": number, "several": several})
 
 
@@ -152,9 +160,9 @@ def _surroundings(block: pa.Table, shared: pa.Table) -> pa.Table:
     The later copies within the block are repeats for certain: they leave as
     spans (a null ``around``, the span's end in ``anchor``).
     """
-    known = np.sort(shared["anchor"].to_numpy())
+    known = np.sort(shared["anchor"].drop_null().to_numpy())
     kept = []
-    for part in slices(block.combine_chunks()) if len(known) and block.num_rows else ():
+    for part in _new_texts(block, shared["doc_id"]) if len(known) and block.num_rows else ():
         data, starts, ends = _ended(part["text"].combine_chunks())
         at, anchor = anchors(data)
         place = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
@@ -166,7 +174,7 @@ def _surroundings(block: pa.Table, shared: pa.Table) -> pa.Table:
         index = (at - _SIDE)[:, None] + np.arange(_WIDTH)
         inside = (index >= starts[doc][:, None]) & (index < ends[doc][:, None])
         around = np.where(inside, data[np.clip(index, 0, len(data) - 1)], np.uint8(_END))
-        ids = pa.compute.fill_null(part["doc_id"], _NO_DOC).to_numpy()
+        ids = part["doc_id"].to_numpy()
         kept.append((anchor, ids[doc], at - _SIDE - starts[doc], around))
     if not kept:
         return pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()),
@@ -253,10 +261,10 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     anchors_, docs, starts, texts = [], [], [], []
     out = []
     for batch in batches:
-        is_span = pa.compute.is_null(batch["around"])
+        is_span = pc.is_null(batch["around"])
         spans = batch.filter(is_span)
         out.append(tuple(spans[c].to_numpy() for c in ("doc_id", "start", "anchor")))
-        rest = batch.filter(pa.compute.invert(is_span))
+        rest = batch.filter(pc.invert(is_span))
         anchors_.append(rest["anchor"].to_numpy())
         docs.append(rest["doc_id"].to_numpy())
         starts.append(rest["start"].to_numpy())
@@ -289,10 +297,10 @@ _MEASURES = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 strin
 def _cut(block: pa.Table, spans: pa.Table) -> pa.Table:
     """Documents of a block without their repeated spans."""
     doc, start, end = _merged(*(spans[c].to_numpy() for c in ("doc_id", "start", "end")))
-    ids = pa.compute.fill_null(block["doc_id"], _NO_DOC).to_numpy()
+    ids = pc.fill_null(block["doc_id"], _NO_DOC).to_numpy()
     first, last = np.searchsorted(doc, ids), np.searchsorted(doc, ids, side="right")
     texts, measures = [], []
-    for text, i, j in zip(pa.compute.fill_null(block["text"].cast(pa.binary()), b""), first, last):
+    for text, i, j in zip(pc.fill_null(block["text"].cast(pa.binary()), b""), first, last):
         raw, at, kept = memoryview(text.as_buffer()), 0, []
         for low, high in zip(start[i:j].tolist(), end[i:j].tolist()):
             kept.append(raw[at:low])
@@ -309,6 +317,14 @@ def _cut(block: pa.Table, spans: pa.Table) -> pa.Table:
         **{c: rows[c] for c in names}})
 
 
+def _whole_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_bytes`` of documents of 50 bytes or more whose text a smaller doc_id has."""
+    texts = docs.where((F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.md5("text").alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return texts.join(first, "digest").where("doc_id > first").select("doc_id", "n_bytes").distinct()
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Cut out of every document each byte covered by a 50-byte string that also
     starts in a document with a smaller doc_id; matches are judged on the input.
@@ -317,23 +333,25 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept_sha256`` (of the bytes left).  A character that a cut splits is
     missing from ``text`` but counts in the hash.  A null text is empty.  Rows
-    with a null doc_id count as one last document, and rows that repeat a
-    doc_id as copies of one document.
+    with a null doc_id are left whole and match nothing; rows that repeat a
+    doc_id count as copies of one document.
     """
     checkpoint_root(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     parts = max(1, -(-blocks // PARTITION_BLOCKS))
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition(parts, "block")
-    by_block = dealt.groupBy("block")
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
+    by_block = docs.select("*", block).repartition(parts, "block").groupBy("block")
+    copies = _whole_copies(docs).select("doc_id", "n_bytes", block).checkpoint()
     shared = (
-        by_block.applyInArrow(_block_anchors, "anchor bigint, block bigint, several boolean")
+        by_block.cogroup(copies.groupBy("block")).applyInArrow(_block_anchors, "anchor bigint, block bigint, several boolean")
         .repartition(parts, "anchor").mapInArrow(_shared_anchors, "anchor bigint, block bigint")
     )
+    told = shared.unionByName(copies.select("doc_id", "block"), allowMissingColumns=True)
     spans = (
-        by_block.cogroup(shared.groupBy("block")).applyInArrow(_surroundings, _SURROUNDINGS)
+        by_block.cogroup(told.groupBy("block")).applyInArrow(_surroundings, _SURROUNDINGS)
         .repartition(parts, "anchor").mapInArrow(_match, "doc_id bigint, start bigint, end bigint")
-        .withColumn("block", F.pmod(F.xxhash64(F.nullif("doc_id", F.lit(_NO_DOC))), F.lit(blocks)))
+        .union(copies.select("doc_id", F.lit(0).cast("bigint"), "n_bytes")).select("*", block)
     )
     row = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema)
     return by_block.cogroup(spans.groupBy("block")).applyInArrow(_cut, f"document struct<{row}>, {_MEASURES}")
