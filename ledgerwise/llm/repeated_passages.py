@@ -253,7 +253,7 @@ def _earlier_matches(doc: np.ndarray, start: np.ndarray, around: np.ndarray):
     return _merged(doc[row[matched]], begin, begin + LENGTH)
 
 
-SORTED_ROWS = 1 << 16  # surroundings whose suffixes are sorted together, if one anchor has no more
+SORTED_ROWS = 1 << 14  # surroundings whose suffixes are sorted together, if one anchor has no more
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
