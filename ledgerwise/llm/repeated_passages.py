@@ -308,13 +308,10 @@ def _cut(block: pa.Table, spans: pa.Table) -> pa.Table:
         kept = b"".join([*kept, raw[at:]])
         measures.append((len(raw), len(raw) - len(kept), j - i, hashlib.sha256(kept).hexdigest()))
         texts.append(kept.decode(errors="ignore"))
-    block = block.set_column(block.column_names.index("text"), "text", pa.array(texts, pa.string()))
     names = [x.split()[0] for x in _MEASURES.split(", ")]
     rows = pa.table(dict(zip(names, map(list, zip(*measures)))))
-    return pa.table({"document": pa.StructArray.from_arrays(
-        [block[c].combine_chunks() for c in block.column_names if c != "block"],
-        [c for c in block.column_names if c != "block"]),
-        **{c: rows[c] for c in names}})
+    other = block["other"].combine_chunks()
+    return pa.table({"text": pa.array(texts, pa.string()), "other": other, **{c: rows[c] for c in names}})
 
 
 def _whole_copies(docs: DataFrame) -> DataFrame:
@@ -341,7 +338,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     blocks = max(1, -(-size // BLOCK_BYTES))
     parts = max(1, -(-blocks // PARTITION_BLOCKS))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
-    by_block = docs.select("*", block).repartition(parts, "block").groupBy("block")
+    other = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("other")
+    dealt = docs.select("doc_id", "text", other, block).repartition(parts, "block")
+    by_block = dealt.groupBy("block")
     copies = _whole_copies(docs).select("doc_id", "n_bytes", block).checkpoint()
     shared = (
         by_block.cogroup(copies.groupBy("block")).applyInArrow(_block_anchors, "anchor bigint, block bigint, several boolean")
@@ -353,5 +352,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .repartition(parts, "anchor").mapInArrow(_match, "doc_id bigint, start bigint, end bigint")
         .union(copies.select("doc_id", F.lit(0).cast("bigint"), "n_bytes")).select("*", block)
     )
-    row = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema)
-    return by_block.cogroup(spans.groupBy("block")).applyInArrow(_cut, f"document struct<{row}>, {_MEASURES}")
+    schema = f"text string, other {dealt.schema['other'].dataType.simpleString()}, {_MEASURES}"
+    cut = by_block.cogroup(spans.groupBy("block")).applyInArrow(_cut, schema)
+    document = F.struct(*[F.col("text") if c == "text" else F.col("other").getField(c).alias(c) for c in docs.columns])
+    return cut.select(document.alias("document"), *[x.split()[0] for x in _MEASURES.split(", ")])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 MAX_BAD_SHARE = 0.3
 DEVIATIONS = 1.64  # the bound: so many posterior standard deviations below the mean
+LEAST_PRIOR = 2.0  # pages; keeps a host with one label from looking certain
 LEVELS = ["suffix", "domain", "host"]
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -69,14 +70,18 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     hosts = hosts.select("*", F.substring_index("host", ".", -2).alias("domain"),
                          F.substring_index("host", ".", -1).alias("suffix"))
     overall = hosts.agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0
-    known = None
-    for level in LEVELS:
-        keys = LEVELS[:LEVELS.index(level) + 1]
+    above = None
+    for i, level in enumerate(LEVELS):
+        keys = LEVELS[:i + 1]
         counts = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-        weight = F.lit(_prior_weight(counts))
-        counts = counts.withColumn("prior", F.lit(overall)) if known is None else counts.join(known, keys[:-1])
-        counts = counts.withColumn("bad_share", (F.col("bad") + weight * F.col("prior")) / (F.col("n") + weight))
-        known = counts.select(*keys, F.col("bad_share").alias("prior"))
+        if above is None:
+            counts = counts.withColumn("prior", F.lit(overall))
+        else:  # what the level above knows from its other members
+            others = (F.col("all_bad") - F.col("bad") + weight * F.col("all_prior")) / (F.col("all_n") - F.col("n") + weight)
+            counts = counts.join(above, keys[:-1]).withColumn("prior", others)
+        weight = F.lit(max(_prior_weight(counts), LEAST_PRIOR))
+        above = counts.select(*keys, *[F.col(c).alias(f"all_{c}") for c in ("n", "bad", "prior")])
+    counts = counts.withColumn("bad_share", (F.col("bad") + weight * F.col("prior")) / (F.col("n") + weight))
     deviation = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("n") + weight + 1))
     return counts.select("host", "n", "bad", "bad_share", (F.col("bad_share") - DEVIATIONS * deviation).alias("bad_bound"))
 
