@@ -42,7 +42,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sequences of at most 1024 token ids, with the documents in each."""
-    return packing.packed_sequences(packing.pack(packing.token_pieces(docs)))
+    return packing.packed_sequences(packing.pack(packing.token_pieces(docs), packing.LOT_PIECES // 5))
 
 
 STAGES = [
