@@ -26,9 +26,9 @@ from ledgerwise.functions import (
     term_note,
 )
 from ledgerwise.operators import compare, constraints, filters, kpis, ordering
-from ledgerwise.plans import ingest, reports
+from ledgerwise.plans import imports, ingest, reports
 from ledgerwise.session import work_dir
-from ledgerwise.sources import sheets
+from ledgerwise.sources import sheets, workbooks
 from ledgerwise.sources.tables import (
     read_current,
     read_table,
@@ -45,6 +45,12 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _searched(spark: SparkSession, tables_dir: str, q: str) -> DataFrame:
+    """The current snapshot for a search; an invalid pattern fails before any table is read."""
+    filters.check_pattern(spark, q or "")
+    return read_current(spark, tables_dir)
+
+
 # ---------------------------------------------------------------- stored-table checks
 
 def duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,31 +187,31 @@ def filter_by_status(spark: SparkSession, tables_dir: str, option: str = "active
 
 
 def search_client_name(spark: SparkSession, tables_dir: str, q: str = DEFAULT_SEARCH) -> DataFrame:
-    return filters.search_client_name(read_current(spark, tables_dir), q)
+    return filters.search_client_name(_searched(spark, tables_dir, q), q)
 
 
 def filter_combined(spark: SparkSession, tables_dir: str, option: str = "active", q: str = DEFAULT_SEARCH) -> DataFrame:
-    return filters.filter_combined(read_current(spark, tables_dir), option, q)
+    return filters.filter_combined(_searched(spark, tables_dir, q), option, q)
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "") -> DataFrame:
-    return kpis.dashboard_kpis(read_current(spark, tables_dir), option, q)
+    return kpis.dashboard_kpis(_searched(spark, tables_dir, q), option, q)
 
 
 def ledger_totals(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "") -> DataFrame:
-    return kpis.ledger_totals(read_current(spark, tables_dir), option, q)
+    return kpis.ledger_totals(_searched(spark, tables_dir, q), option, q)
 
 
 def status_counts(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "") -> DataFrame:
-    return kpis.status_counts(read_current(spark, tables_dir), option, q)
+    return kpis.status_counts(_searched(spark, tables_dir, q), option, q)
 
 
 def overall_percent_paid(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "") -> DataFrame:
-    return kpis.overall_percent_paid(read_current(spark, tables_dir), option, q)
+    return kpis.overall_percent_paid(_searched(spark, tables_dir, q), option, q)
 
 
 def status_shares(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "") -> DataFrame:
-    return kpis.status_shares(read_current(spark, tables_dir), option, q)
+    return kpis.status_shares(_searched(spark, tables_dir, q), option, q)
 
 
 def base_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,11 +219,11 @@ def base_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_is_empty(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "") -> DataFrame:
-    return kpis.ledger_is_empty(read_current(spark, tables_dir), option, q)
+    return kpis.ledger_is_empty(_searched(spark, tables_dir, q), option, q)
 
 
 def kpis_status_matrix(spark: SparkSession, tables_dir: str, q: str = "") -> DataFrame:
-    return kpis.kpis_status_matrix(read_current(spark, tables_dir), q)
+    return kpis.kpis_status_matrix(_searched(spark, tables_dir, q), q)
 
 
 def kpis_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,7 +287,7 @@ def latest_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def detail_report(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "") -> DataFrame:
-    return reports.detail_report(read_current(spark, tables_dir), option, q)
+    return reports.detail_report(_searched(spark, tables_dir, q), option, q)
 
 
 def export_spreadsheet(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "",
@@ -289,7 +295,7 @@ def export_spreadsheet(spark: SparkSession, tables_dir: str, option: str = "all"
     """Write the spreadsheet export dataset (under ``out_root``, by default a new
     folder in the checkpoint root) and return its rows."""
     out_root = out_root or work_dir(spark, "exports")
-    _, rows = reports.write_export(read_current(spark, tables_dir), out_root, option, q, now)
+    _, rows = reports.write_export(_searched(spark, tables_dir, q), out_root, option, q, now)
     return rows
 
 
@@ -297,17 +303,51 @@ def printed_report_rows(spark: SparkSession, tables_dir: str, option: str = "all
                         out_root: str | None = None, now: dt.datetime | None = None) -> DataFrame:
     """Write the printable report (rows and summary) and return its rows."""
     out_root = out_root or work_dir(spark, "exports")
-    cur = read_current(spark, tables_dir)
+    cur = _searched(spark, tables_dir, q)
     reports.export_documents(cur, out_root, option, q, now)
     return reports.printed_report_rows(cur, option, q)
 
 
 def report_summary(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "",
                    now: dt.datetime | None = None) -> DataFrame:
-    return reports.report_summary(read_current(spark, tables_dir), option, q, now)
+    return reports.report_summary(_searched(spark, tables_dir, q), option, q, now)
 
 
 def export_documents(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "",
                      out_root: str | None = None, now: dt.datetime | None = None) -> DataFrame:
     out_root = out_root or work_dir(spark, "exports")
-    return reports.export_documents(read_current(spark, tables_dir), out_root, option, q, now)
+    return reports.export_documents(_searched(spark, tables_dir, q), out_root, option, q, now)
+
+
+# ---------------------------------------------------------------- collection follow-up
+
+def kpis_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, totals and payment progress of the current ledger for each exact client name."""
+    return kpis.kpis_by_client(read_current(spark, tables_dir))
+
+
+def overdue_debts(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Active debts whose end date is before ``as_of`` (default: the day of the current load)."""
+    if as_of is None:
+        newest = ordering.latest_load(_t(spark, tables_dir, "loads")).first()
+        as_of = newest["loaded_at"].date() if newest else dt.date.today()
+    return kpis.overdue_debts(read_current(spark, tables_dir), as_of)
+
+
+def receivables_by_due_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remaining amounts of active debts by the month in which they fall due."""
+    return kpis.receivables_by_due_month(read_current(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- raw workbooks
+
+def decode_workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header and data cells of the sheet RESUMO of every raw workbook, and the error of every unreadable one."""
+    files = _t(spark, tables_dir, "workbook_files").select(F.col("file_id").cast("string").alias("path"), "content")
+    return workbooks.decode_files(files).select(
+        F.col("path").cast("bigint").alias("file_id"), "sheet", "sheet_names", "source_row", "cells", "kinds", "error")
+
+
+def import_workbook_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The result of importing every raw workbook; cleaned rows and problems are written to ``out_dir``."""
+    return imports.import_workbook_files(_t(spark, tables_dir, "workbook_files"), out_dir or work_dir(spark, "import"))

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, written: bool = False) -> DataFrame:
     """Materialise ``df`` once (a reliable checkpoint, so the count and the join
     read the same rows and its lineage is cut), count it up to ``max_rows + 1``,
-    and mark it for broadcast only within the bound."""
-    df = df.checkpoint(eager=True)
+    and mark it for broadcast only within the bound.  ``written``: ``df`` comes
+    from a checkpoint or table already, which needs no second copy."""
+    df = df if written else df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

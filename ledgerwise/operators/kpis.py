@@ -7,10 +7,12 @@ one-row exchange; hot clients or loads cost nothing extra.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.functions import percent_paid
+from ledgerwise.functions import percent_paid, term_date
 from ledgerwise.operators.filters import check_pattern, combined_condition
 from ledgerwise.schema import ACTIVE, SETTLED, STATUS_OPTIONS, TOTAL_TYPE
 
@@ -130,3 +132,31 @@ def kpis_per_load(ledger: DataFrame, loads: DataFrame) -> DataFrame:
         *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("settled_count", "active_count")],
     )
     return filled.select("*", percent_paid(F.col("total_debt"), F.col("total_paid")).alias("pct_paid"))
+
+
+def kpis_by_client(snapshot: DataFrame) -> DataFrame:
+    """The KPIs of every exact client name; null names share one row."""
+    return snapshot.groupBy("client_name").agg(*kpi_aggregates()).select(
+        "client_name", F.col("total_count").alias("debts"), *AGGREGATE_COLUMNS[1:],
+        percent_paid(F.col("total_debt"), F.col("total_paid")).alias("pct_paid"))
+
+
+def overdue_debts(snapshot: DataFrame, as_of: dt.date) -> DataFrame:
+    """Active debts whose term is a date before ``as_of``, with the days since."""
+    due = snapshot.where(F.col("status") == ACTIVE).withColumn("term_date", term_date(F.col("term")))
+    return due.where(F.col("term_date") < F.lit(as_of)).select(
+        "id", "client_name", "debt_amount", "paid_amount", "remaining_amount", "term_date",
+        F.date_diff(F.lit(as_of), "term_date").alias("days_overdue"))
+
+
+def receivables_by_due_month(snapshot: DataFrame) -> DataFrame:
+    """Active debts by month of their term date, with a running total; those without a date share a row.
+
+    The running total is a window over one row per month.
+    """
+    month = F.trunc(term_date(F.col("term")), "month")
+    months = snapshot.where(F.col("status") == ACTIVE).groupBy(month.alias("due_month")).agg(
+        F.count(F.lit(1)).alias("debts"), F.sum("remaining_amount").cast(TOTAL_TYPE).alias("total_remaining"))
+    dated = Window.partitionBy(F.col("due_month").isNull()).orderBy("due_month")
+    running = F.sum("total_remaining").over(dated).cast(TOTAL_TYPE)
+    return months.withColumn("cumulative_remaining", F.when(F.col("due_month").isNotNull(), running))

@@ -24,7 +24,6 @@ from ledgerwise.schema import DATA_SHEET, REQUIRED_NAMES
 from ledgerwise.sources.sheets import (
     FIELDS,
     clean_fields,
-    distinct_rows,
     extracted_fields,
     is_blank,
     row_rule_flags,
@@ -147,11 +146,10 @@ def accepted_rows(verdicts: DataFrame, sheet_rows: DataFrame, remove_copies: boo
     callers that sort by (upload_id, source_row) anyway and drop them there.
     """
     keep = verdicts.where("accepted").select("upload_id", "last_row", *[f"pos_{f}" for f in FIELDS])
-    rows = _data_rows(sheet_rows).join(broadcast_if_small(keep), "upload_id", "inner").where(F.col("source_row") <= F.col("last_row"))
-    if remove_copies:
-        rows = distinct_rows(rows)
+    rows = _data_rows(sheet_rows).join(broadcast_if_small(keep, written=True), "upload_id", "inner").where(F.col("source_row") <= F.col("last_row"))
     rows = rows.select("upload_id", "source_row", *extracted_fields(rows))
-    return rows.select("upload_id", "source_row", *clean_fields())
+    rows = rows.select("upload_id", "source_row", *clean_fields())
+    return rows.dropDuplicates(["upload_id", "source_row"]) if remove_copies else rows
 
 
 def ingest_workbooks(uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:

@@ -8,12 +8,15 @@ replica is never rewritten.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.operators.compare import snapshots_equal
 from ledgerwise.plans.store import LedgerStore, path_exists
 from ledgerwise.schema import LEDGER_COLUMNS, LOADS_SCHEMA
+from ledgerwise.session import checkpoint_root
 from ledgerwise.sources.tables import read_table, table_path
 
 OUTCOME_SCHEMA = "outcome string, rows bigint"
@@ -54,8 +57,9 @@ def restore_replica(store: LedgerStore, replica_dir: str | None, overwrite: bool
     otherwise 'ok' once the local current snapshot equals the replica's rows.
 
     Empty local tables never block a restore.  The replica's rows go to their
-    load partitions first; the load log is written last, so readers switch to
-    the restored snapshot in one step.
+    load partitions first and the load log last.  A replica without a copy of the
+    log keeps the local log rows below the restored load; the restored load is
+    then recorded with the present time and its row count.
     """
     spark = store.spark
     if not replica_dir:
@@ -72,14 +76,18 @@ def restore_replica(store: LedgerStore, replica_dir: str | None, overwrite: bool
     if path_exists(spark, loads_copy):
         loads = read_table(spark, replica_dir, "loads")
     else:
-        loads = spark.createDataFrame([], LOADS_SCHEMA)
+        loads = store.loads().where(~F.col("load_id").isin([i for i in load_ids if i is not None]))
     missing = [i for i in load_ids if i is not None]
     if missing:
         have = {r[0] for r in loads.select("load_id").collect()}
-        extra = [(i, None, "replica", None, None) for i in missing if i not in have]
+        counts = {r[0]: r[1] for r in rows.groupBy("load_id").count().collect()}
+        now = dt.datetime.now().replace(microsecond=0)
+        extra = [(i, now, "replica", counts[i], None) for i in missing if i not in have]
         if extra:
             loads = loads.unionByName(spark.createDataFrame(extra, LOADS_SCHEMA))
         # The restored snapshot must be the current one: drop log rows beyond it.
         loads = loads.where(F.col("load_id") <= max(missing))
-    loads.coalesce(1).write.mode("overwrite").parquet(store.loads_path)
+    # The new log may build on the present one, so it is written before that is replaced.
+    checkpoint_root(spark)
+    loads.coalesce(1).checkpoint().write.mode("overwrite").parquet(store.loads_path)
     return _outcome(spark, "ok", rows.count())

@@ -93,7 +93,7 @@ class LedgerStore:
         """
         load_id = self.current_load_id()
         rows = self.current()
-        if load_id is None:
+        if load_id is None or not path_exists(self.spark, f"{self.sources_path}/load_id={load_id}"):
             src = self.spark.createDataFrame([], "id bigint, upload_id bigint, source_row bigint")
         else:
             src = self.row_sources().where(F.col("load_id") == F.lit(load_id)).drop("load_id")
@@ -114,21 +114,9 @@ class LedgerStore:
     def next_load_id(self) -> int:
         return (self.current_load_id() or 0) + 1
 
-    def max_id(self, current: int | None = None) -> int:
-        """Greatest stored debt id, counting unrecorded partitions too.
-
-        Ids only grow from load to load, so the partitions from the current load
-        (``current``, looked up when not given) on are read first (pruned); the
-        whole ledger is read only if those hold no row.
-        """
-        ledger = self.ledger()
-        cur = current if current is not None else self.current_load_id()
-        top = None
-        if cur is not None:
-            top = ledger.where(F.col("load_id") >= cur).agg(F.max("id")).first()[0]
-        if top is None:
-            top = ledger.agg(F.max("id")).first()[0]
-        return top or 0
+    def max_id(self) -> int:
+        """Greatest debt id in the whole ledger, unrecorded partitions included."""
+        return self.ledger().agg(F.max("id")).first()[0] or 0
 
     # -------------------------------------------------------------- create
     def create_tables(self) -> DataFrame:
@@ -187,9 +175,9 @@ class LedgerStore:
         self.spark.createDataFrame(row, LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(self.loads_path)
 
     def _write_quarantine(self, verdicts: DataFrame, batch_id: int) -> None:
-        rejected = quarantine(verdicts).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(self.quarantine_path)
+        """Replace the batch's rejected uploads, also by none at all."""
+        rejected = quarantine(verdicts.where(F.col("batch_id") == F.lit(batch_id))).drop("batch_id")
+        rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
 
     def load_rows(self, rows: DataFrame, now: dt.datetime, source: str | None) -> tuple[int, int, DataFrame]:
         """Replace the current snapshot with already validated rows.
@@ -201,7 +189,7 @@ class LedgerStore:
         """
         current = self.current_load_id()
         load_id = (current or 0) + 1
-        start = self.max_id(current) + 1
+        start = self.max_id() + 1
         numbered, total = number_rows_with_total(rows, [F.col("upload_id"), F.col("source_row")], name="id",
                                                  start=start, distinct_on=["upload_id", "source_row"])
         backup, _ = self.backup_current(now, current)
@@ -319,8 +307,8 @@ class LedgerStore:
             ).collect()
         }
         clocks = {r[0]: r[1] for r in uploads.groupBy("batch_id").agg(F.max("received_at")).collect()}
-        quarantine(verdicts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(self.quarantine_path)
+        for batch_id in per_batch:
+            self._write_quarantine(verdicts, batch_id)
         staged_path = f"{staging_dir.rstrip('/')}/accepted_rows"
         batch_of = verdicts.where("accepted").select("upload_id", "batch_id")
         staged = accepted_rows(verdicts, sheet_rows, remove_copies=False).join(batch_of, "upload_id")
@@ -342,7 +330,7 @@ class LedgerStore:
                 continue
             planned = self.next_load_id()
             self._record(**common, outcome="loaded", load_id=planned, row_count=None, state="pending")
-            rows = self.spark.read.parquet(staged_path).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+            rows = self.spark.read.schema(staged.schema).parquet(staged_path).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
             load_id, total, _ = self.load_rows(rows, clocks[batch_id], f"lote_{batch_id} ({accepted} arquivos)")
             recorded[load_id] = total
             self._record(**common, outcome="loaded", load_id=load_id, row_count=total, state="done")

@@ -90,6 +90,13 @@ SHEET_ROWS_SCHEMA = T.StructType([
     T.StructField("kinds", T.ArrayType(T.StringType())),
 ])
 
+WORKBOOK_FILES_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 TABLE_SCHEMAS = {
     "ledger": LEDGER_SCHEMA,
     "replica_ledger": LEDGER_SCHEMA,
@@ -97,4 +104,5 @@ TABLE_SCHEMAS = {
     "uploads": UPLOADS_SCHEMA,
     "sheet_headers": SHEET_HEADERS_SCHEMA,
     "sheet_rows": SHEET_ROWS_SCHEMA,
+    "workbook_files": WORKBOOK_FILES_SCHEMA,
 }

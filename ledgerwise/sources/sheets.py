@@ -110,30 +110,30 @@ def with_layout(rows: DataFrame, layout: DataFrame, *fields: str) -> DataFrame:
 
 def rename_and_prune(sheet_headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Raw text of the six required fields by header, extra columns dropped."""
-    rows = with_layout(distinct_rows(sheet_rows), sheet_layout(sheet_headers), *FIELDS)
-    return rows.select(*ROW_KEY, *[field_cell(f).alias(f) for f in FIELDS])
+    rows = with_layout(sheet_rows, sheet_layout(sheet_headers), *FIELDS)
+    return distinct_rows(rows.select(*ROW_KEY, *[field_cell(f).alias(f) for f in FIELDS]))
 
 
 def normalize_status_rows(sheet_headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    rows = with_layout(distinct_rows(sheet_rows), sheet_layout(sheet_headers), "status")
+    rows = with_layout(sheet_rows, sheet_layout(sheet_headers), "status")
     raw, kind = field_cell("status"), field_kind("status")
-    return rows.select(*ROW_KEY, raw.alias("raw"), normalize_status(raw, kind).alias("status"))
+    return distinct_rows(rows.select(*ROW_KEY, raw.alias("raw"), normalize_status(raw, kind).alias("status")))
 
 
 def coerce_amount_rows(sheet_headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    rows = with_layout(distinct_rows(sheet_rows), sheet_layout(sheet_headers), *AMOUNT_FIELDS)
-    return rows.select(*ROW_KEY, *[coerce_amount(field_cell(f), field_kind(f)).alias(f) for f in AMOUNT_FIELDS])
+    rows = with_layout(sheet_rows, sheet_layout(sheet_headers), *AMOUNT_FIELDS)
+    return distinct_rows(rows.select(
+        *ROW_KEY, *[coerce_amount(field_cell(f), field_kind(f)).alias(f) for f in AMOUNT_FIELDS]))
 
 
 def serialize_term_rows(sheet_headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    rows = with_layout(distinct_rows(sheet_rows), sheet_layout(sheet_headers), "term")
-    return rows.select(*ROW_KEY, serialize_term(field_cell("term"), field_kind("term")).alias("term"))
+    rows = with_layout(sheet_rows, sheet_layout(sheet_headers), "term")
+    return distinct_rows(rows.select(*ROW_KEY, serialize_term(field_cell("term"), field_kind("term")).alias("term")))
 
 
 def null_like_cells(sheet_rows: DataFrame) -> DataFrame:
     """Error cells and text cells that only stand for a missing value."""
-    rows = distinct_rows(sheet_rows)
-    cells = rows.select(
+    cells = sheet_rows.select(
         *ROW_KEY, F.posexplode(F.arrays_zip(F.col("cells").alias("value"), F.col("kinds").alias("kind")))
     )
     cells = cells.select(*ROW_KEY, (F.col("pos") + 1).cast("int").alias("position"), "col.value", "col.kind")
@@ -143,7 +143,7 @@ def null_like_cells(sheet_rows: DataFrame) -> DataFrame:
         *ROW_KEY, "position",
         F.when(error, F.lit("error_cell")).otherwise(F.lit("null_like_text")).alias("cause"),
         "value",
-    )
+    ).dropDuplicates([*ROW_KEY, "position"])
 
 
 def is_blank() -> Column:
@@ -197,13 +197,13 @@ def row_violations(sheet_headers: DataFrame, sheet_rows: DataFrame) -> DataFrame
     rows left out.
     """
     layout = sheet_layout(sheet_headers)
-    rows = with_layout(distinct_rows(sheet_rows), layout, *FIELDS)
+    rows = with_layout(sheet_rows, layout, *FIELDS)
     ends = broadcast_if_small(sheet_ends(sheet_rows))
     rows = rows.join(ends, SHEET_KEY, "left").where(F.col("source_row") <= F.col("last_row"))
     rows = rows.select(*ROW_KEY, *extracted_fields(rows))
     flags = row_rule_flags()
     rules = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags.items()]))
-    return rows.select(*ROW_KEY, rules.alias("rules")).where(F.size("rules") > 0)
+    return distinct_rows(rows.select(*ROW_KEY, rules.alias("rules")).where(F.size("rules") > 0))
 
 
 def clean_fields() -> list[Column]:

@@ -29,19 +29,22 @@ from ledgerwise.operators.joins import restrict_to
 from ledgerwise.plans.ingest import judge_uploads, latest_per_file_name, quarantine
 from ledgerwise.plans.store import LedgerStore, path_exists
 from ledgerwise.schema import UPLOADS_SCHEMA
-from ledgerwise.sources.tables import table_path
+from ledgerwise.sources.tables import read_table, table_path
 
-LOADED_SCHEMA = "epoch bigint, batch_id bigint, uploads bigint, id_sum bigint, id_max bigint"
+LOADED_SCHEMA = "batch_id bigint, upload_id bigint, epoch bigint"
 
 
 class StreamingRefresh:
-    """The per-micro-batch logic; ``start`` wires it to a file stream."""
+    """The per-micro-batch logic; ``start`` wires it to a file stream.
 
-    def __init__(self, store: LedgerStore, sheet_headers: DataFrame, sheet_rows: DataFrame, state_dir: str):
+    ``tables_dir`` holds ``sheet_headers`` and ``sheet_rows``.  They are listed
+    anew for every micro-batch, so they may grow while the stream runs.
+    """
+
+    def __init__(self, store: LedgerStore, tables_dir: str, state_dir: str):
         self.store = store
         self.spark = store.spark
-        self.sheet_headers = sheet_headers
-        self.sheet_rows = sheet_rows
+        self.tables_dir = tables_dir
         self.state_dir = state_dir.rstrip("/")
 
     def _path(self, name: str) -> str:
@@ -56,17 +59,19 @@ class StreamingRefresh:
         """Verdict rows of every upload received so far (one small row each)."""
         return self.spark.read.parquet(self._path("verdicts")).drop("epoch")
 
-    def _last_loaded(self):
+    def _last_loaded(self) -> DataFrame:
+        """Batch and uploads of the latest refresh."""
         if not path_exists(self.spark, self._path("loaded")):
-            return None
-        return self.spark.read.schema(LOADED_SCHEMA).parquet(self._path("loaded")) \
-            .orderBy(F.desc("epoch")).limit(1).first()
+            return self.spark.createDataFrame([], LOADED_SCHEMA).drop("epoch")
+        loaded = self.spark.read.schema(LOADED_SCHEMA).parquet(self._path("loaded"))
+        return loaded.where(F.col("epoch") == loaded.agg(F.max("epoch")).first()[0]).drop("epoch")
 
     def process(self, arrived: DataFrame, epoch_id: int) -> None:
         arrived = arrived.select(*[f.name for f in UPLOADS_SCHEMA.fields])
         arrived.write.mode("overwrite").parquet(f"{self._path('received')}/epoch={epoch_id}")
         fresh = self.spark.read.schema(UPLOADS_SCHEMA).parquet(f"{self._path('received')}/epoch={epoch_id}")
-        verdicts = judge_uploads(fresh, *restrict_to([self.sheet_headers, self.sheet_rows], fresh, "upload_id"))
+        sheets = [read_table(self.spark, self.tables_dir, t) for t in ("sheet_headers", "sheet_rows")]
+        verdicts = judge_uploads(fresh, *restrict_to(sheets, fresh, "upload_id"))
         verdicts.write.mode("overwrite").parquet(f"{self._path('verdicts')}/epoch={epoch_id}")
         quarantine(verdicts).write.mode("overwrite").parquet(f"{self._path('quarantine')}/epoch={epoch_id}")
 
@@ -75,19 +80,15 @@ class StreamingRefresh:
         target = judged.where("accepted").agg(F.max("batch_id")).first()[0]
         if target is None:
             return
-        sig = judged.where((F.col("batch_id") == target) & F.col("accepted")).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("upload_id").alias("s"), F.max("upload_id").alias("m")
-        ).first()
+        chosen = judged.where((F.col("batch_id") == target) & F.col("accepted")).select("batch_id", "upload_id").distinct()
         last = self._last_loaded()
-        if last is not None and (last["batch_id"], last["uploads"], last["id_sum"], last["id_max"]) == \
-                (target, sig["n"], sig["s"], sig["m"]):
+        if chosen.exceptAll(last).isEmpty() and last.exceptAll(chosen).isEmpty():
             return
         now = self.received().where(F.col("batch_id") == target).agg(F.max("received_at")).first()[0]
         # The batch's uploads were judged on arrival: reuse those verdicts.
         batch_verdicts = judged.where(F.col("batch_id") == target)
-        self.store.refresh_from_verdicts(batch_verdicts, self.sheet_rows, batch_id=target, now=now)
-        self.spark.createDataFrame([(epoch_id, target, sig["n"], sig["s"], sig["m"])], LOADED_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self._path("loaded"))
+        self.store.refresh_from_verdicts(batch_verdicts, sheets[1], batch_id=target, now=now)
+        chosen.write.mode("overwrite").parquet(f"{self._path('loaded')}/epoch={epoch_id}")
 
     def start(self, arrivals_dir: str, checkpoint_dir: str, files_per_trigger: int = 1,
               available_now: bool = True):

@@ -16,9 +16,15 @@ def _arrive(spark, u, ids, folder, name):
     spark.createDataFrame(rows, UPLOADS_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
 
 
-def _run(spark, store, u, state, arrivals, checkpoint):
+def _write_sheets(spark, u, folder, mode="overwrite"):
     _, headers, rows = u.tables(spark)
-    refresh = StreamingRefresh(store, headers, rows, state)
+    headers.write.mode(mode).parquet(f"{folder}/sheet_headers.parquet")
+    rows.write.mode(mode).parquet(f"{folder}/sheet_rows.parquet")
+
+
+def _run(spark, store, u, state, arrivals, checkpoint):
+    _write_sheets(spark, u, f"{state}-tables")
+    refresh = StreamingRefresh(store, f"{state}-tables", state)
     query = refresh.start(arrivals + "/*", checkpoint)
     query.awaitTermination()
     assert query.exception() is None
@@ -55,3 +61,22 @@ def test_stream_follows_newest_batch_and_survives_restart(spark, scratch):
     again = _run(spark, store, u, state, arrivals, ckpt)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in final.collect())
     assert store.loads().count() == 3
+
+
+def test_running_stream_sees_sheets_added_later(spark, scratch):
+    t = dt.datetime(2026, 3, 1)
+    first = Uploads().add(2, SHEET_A, batch_id=1, received_at=t).add(5, SHEET_A[:1], batch_id=1, received_at=t) \
+        .add(9, SHEET_A[:2], batch_id=1, received_at=t)
+    later = Uploads().add(12, SHEET_A[:3], batch_id=2, received_at=t)
+    store = LedgerStore(spark, f"{scratch}/store")
+    store.create_tables()
+    assert final_snapshot(store).count() == 0
+    _write_sheets(spark, first, f"{scratch}/tables")
+    refresh = StreamingRefresh(store, f"{scratch}/tables", f"{scratch}/state")
+    refresh.process(first.tables(spark)[0], 0)
+    assert store.current().count() == len(SHEET_A) + 3
+    _write_sheets(spark, later, f"{scratch}/tables", "append")
+    refresh.process(later.tables(spark)[0], 1)
+    assert store.current().count() == 3
+    refresh.process(later.tables(spark)[0], 1)
+    assert store.loads().count() == 2
