@@ -339,6 +339,16 @@ def receivables_by_due_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.receivables_by_due_month(read_current(spark, tables_dir))
 
 
+def client_balance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each client's remaining amount moved from one recorded load to the next."""
+    return kpis.client_balance_history(_t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "loads"))
+
+
+def client_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients of the current ledger whose debts are split over several spellings of the name."""
+    return kpis.client_spellings(read_current(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- raw workbooks
 
 def decode_workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:

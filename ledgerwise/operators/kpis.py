@@ -8,9 +8,12 @@ one-row exchange; hot clients or loads cost nothing extra.
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerwise.functions import percent_paid, term_date
 from ledgerwise.operators.filters import check_pattern, combined_condition
@@ -160,3 +163,47 @@ def receivables_by_due_month(snapshot: DataFrame) -> DataFrame:
     dated = Window.partitionBy(F.col("due_month").isNull()).orderBy("due_month")
     running = F.sum("total_remaining").over(dated).cast(TOTAL_TYPE)
     return months.withColumn("cumulative_remaining", F.when(F.col("due_month").isNotNull(), running))
+
+
+def client_balance_history(ledger: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every client's remaining amount in each recorded load and in the load before it.
+
+    Totals per load and client are formed first; each then counts for its own load
+    and, as the previous amount, for the next one.  The order of the loads is a
+    window over one row per load.
+    """
+    steps = loads.select("load_id").where("load_id IS NOT NULL").distinct().withColumn(
+        "next_id", F.lead("load_id").over(Window.orderBy("load_id")))
+    held = ledger.groupBy("load_id", "client_name").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("remaining_amount").cast(TOTAL_TYPE), _zero()).alias("total"))
+    own = F.struct("load_id", F.col("n").alias("debts"), F.col("total").alias("remaining"), _zero().alias("previous"))
+    later = F.struct(F.col("next_id").alias("load_id"), F.lit(0).cast("bigint").alias("debts"), _zero().alias("remaining"),
+                     F.col("total").alias("previous"))
+    moves = held.join(steps, "load_id").select("client_name", F.inline(F.array(own, later))).where("load_id IS NOT NULL")
+    summed = moves.groupBy("load_id", "client_name").agg(
+        F.sum("debts").alias("debts"), F.sum("remaining").cast(TOTAL_TYPE).alias("remaining"),
+        F.sum("previous").cast(TOTAL_TYPE).alias("previous_remaining"))
+    return summed.withColumn("change", (F.col("remaining") - F.col("previous_remaining")).cast(TOTAL_TYPE))
+
+
+@F.pandas_udf(StringType())
+def client_key(names: pd.Series) -> pd.Series:
+    """A name without accents, case and surplus spaces."""
+    def key(name: str | None) -> str | None:
+        if name is None:
+            return None
+        letters = "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c) != "Mn")
+        return " ".join(letters.upper().split())
+    return names.map(key)
+
+
+def client_spellings(snapshot: DataFrame) -> DataFrame:
+    """Clients whose name is written in several ways, one row per exact name.
+
+    Names are aggregated first, so Python sees each exact name once.
+    """
+    names = snapshot.where("client_name IS NOT NULL").groupBy("client_name").agg(
+        F.count(F.lit(1)).alias("debts"), F.coalesce(F.sum("remaining_amount").cast(TOTAL_TYPE), _zero()).alias("total_remaining"))
+    keyed = names.withColumn("client_key", client_key("client_name")).where("client_key <> ''")
+    return keyed.withColumn("spellings", F.count(F.lit(1)).over(Window.partitionBy("client_key"))).where("spellings > 1").select(
+        "client_key", "client_name", "spellings", "debts", "total_remaining")

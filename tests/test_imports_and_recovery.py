@@ -102,3 +102,10 @@ def test_follow_up_reports(spark):
 def test_an_invalid_pattern_fails_before_any_read(spark):
     with pytest.raises(Exception, match="pattern|PATTERN|regex"):
         jobs.dashboard_kpis(spark, "/no/such/folder", q="(")
+
+
+def test_client_spellings(spark):
+    names = ["Padaria São João", "PADARIA SAO JOAO ", "Padaria  Sa\u0303o João", "Padaria São João", "Alfa", "", " ", None]
+    ledger = spark.createDataFrame([debt(i, 1, name) for i, name in enumerate(names)], LEDGER_SCHEMA)
+    got = {r["client_name"]: tuple(r) for r in kpis.client_spellings(ledger).collect()}
+    assert got == {n: ("PADARIA SAO JOAO", n, 3, count, 60 * count) for n, count in zip(names[:3], [2, 1, 1])}
