@@ -154,6 +154,22 @@ def test_near_duplicates_match_all_pairs(spark, docs, no_docs):
     assert {r["doc_id"]: r["class_id"] for r in got.collect()} == linked_classes(rows)
 
 
+def test_links_in_buckets_of_many_unlike_texts_are_found(spark):
+    """Texts of one template share buckets without being similar; only some have a close partner."""
+    pick, template, rows = random.Random(5), prose(900, 100).split(), []
+    for _ in range(20):
+        words = list(template)
+        for i in pick.sample(range(5, 95, 5), 3):
+            words[i] = f"own{pick.randrange(10**6)}"
+        near = list(words)
+        near[pick.randrange(5, 95)] = "near"
+        rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(near))]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    expected = linked_classes(rows)
+    assert len(set(expected.values())) > 5
+    assert {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(frame).collect()} == expected
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     found = {r["node"]: r["component"] for r in components.components(edges).collect()}
