@@ -7,6 +7,10 @@ came first.  A document's process stops as soon as no later arrival could win a
 register.  Two documents agree in a register with the probability that is their
 probability Jaccard similarity, so documents that agree in a band of registers
 become candidates, and their exact similarity decides.
+
+Buckets of near copies may be huge, so each is first compared through a few of its
+members, round by round, which joins most copies at a cost linear in the bucket.
+Only texts that are still in different classes are then compared with each other.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_REGISTERS = 4  # a pair at 0.8 shares no band with probability (1 - 0.8**4)**20 < 0.00003
+SKETCH_REGISTERS = 256
+SKETCH_MATCHES = 176  # a pair at 0.8 has fewer equal registers with probability below 0.00001
+BLOCK_BYTES = 4 << 20  # of the texts of a bucket that one task compares with as many others
+TEXT_COST = 4096  # bytes that a text counts for in a block beside its own
 
 
 def prob_min_hash(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs: int, registers: int) -> np.ndarray:
@@ -51,18 +59,24 @@ def prob_min_hash(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_do
     return winner.reshape(n_docs, registers)
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_keys(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs: int) -> np.ndarray:
+    """The bucket of each document in each band, one row per document."""
+    winner = prob_min_hash(doc, shingle, weight, n_docs, BANDS * BAND_REGISTERS).reshape(n_docs, BANDS, BAND_REGISTERS)
+    keys = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(n_docs, axis=0)
+    for i in range(BAND_REGISTERS):
+        keys = mix(keys + winner[:, :, i])
+    return keys.view(np.int64)
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             doc, shingle, weight = shingles(part["text"], SHINGLE_WORDS)
             n = part.num_rows
-            winner = prob_min_hash(doc, shingle, weight, n, BANDS * BAND_REGISTERS).reshape(n, BANDS, BAND_REGISTERS)
-            keys = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(n, axis=0)
-            for i in range(BAND_REGISTERS):
-                keys = mix(keys + winner[:, :, i])
+            keys = band_keys(doc, shingle, weight, n)
             filled = np.bincount(doc, minlength=n) > 0
             offsets = np.concatenate(([0], np.cumsum(filled * BANDS))).astype(np.int32)
-            bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[filled].ravel().view(np.int64)))
+            bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[filled].ravel()))
             yield pa.record_batch([part["doc_id"], part["digest"], bands], ["doc_id", "digest", "bands"])
 
 
@@ -99,6 +113,66 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch([part["a"], part["b"]], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
+def _links_between_classes(key: tuple, texts: pa.Table) -> pa.Table:
+    """Similar pairs of different classes within one block of a bucket, or between two.
+
+    Two texts that share several buckets are compared in the one of their first
+    common band only.  Once a pair links two classes, their other pairs are left out.
+    """
+    bucket, low, high = (k.as_py() for k in key)
+    sets, sketches, bands = [], [], []
+    for part in slices(texts):
+        n = part.num_rows
+        doc, shingle, weight = shingles(part["text"].combine_chunks(), SHINGLE_WORDS)
+        at = np.searchsorted(doc, np.arange(n + 1))
+        sets += [(shingle[i:j], weight[i:j]) for i, j in zip(at, at[1:])]
+        sketches.append((prob_min_hash(doc, shingle, weight, n, SKETCH_REGISTERS) & np.uint64(255)).astype(np.uint8))
+        bands.append(band_keys(doc, shingle, weight, n))
+    sketches, bands = np.concatenate(sketches), np.concatenate(bands)
+    ids, block = texts["doc_id"].to_numpy(), texts["own"].to_numpy()
+    label = np.unique(texts["component"].to_numpy(), return_inverse=True)[1]
+    found = []
+    for i in np.flatnonzero(block == low):
+        others = np.flatnonzero((block == high) & (label != label[i]) & ((low != high) | (np.arange(len(ids)) > i)))
+        others = others[(sketches[others] == sketches[i]).sum(axis=1) >= SKETCH_MATCHES]
+        common = bands[others] == bands[i]
+        for j in others[bands[i][common.argmax(axis=1)] == bucket]:
+            if label[i] != label[j] and probability_jaccard(*sets[i], *sets[j]) >= SIMILARITY:
+                found.append((ids[i], ids[j]))
+                label[label == label[j]] = label[i]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _remaining_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b``: links between texts of one bucket whose classes still differ.
+
+    ``members`` has key, doc_id, component and cost, ``texts`` doc_id and text.  The texts
+    of a bucket are dealt into blocks of bounded size.  Blocks of its largest class are
+    compared with those of the other classes only, so one huge class costs no more
+    than its size times the number of strangers in its bucket.
+    """
+    shares = members.groupBy("key", "component").agg(F.sum("cost").alias("cost"), F.count("*").alias("texts"))
+    buckets = shares.groupBy("key").agg(
+        F.max_by("component", F.struct("cost", "component")).alias("largest"), F.max("cost").alias("main"),
+        F.sum("cost").alias("total"), F.sum("texts").alias("texts"), F.count("*").alias("classes"),
+    ).where("classes > 1 AND NOT (texts = classes AND texts <= 3)")  # the rounds compared all pairs of up to three
+    one = F.col("total") <= BLOCK_BYTES
+    buckets = buckets.select(
+        "key", "largest", F.when(one, 1).otherwise(F.ceil((F.col("total") - F.col("main")) / BLOCK_BYTES)).cast("int").alias("others"),
+        F.when(one, 0).otherwise(F.ceil(F.col("main") / BLOCK_BYTES)).cast("int").alias("mains"))
+    deal = lambda blocks: F.pmod(F.xxhash64("doc_id"), F.greatest(blocks, F.lit(1))).cast("int")
+    in_main = (F.col("component") == F.col("largest")) & (F.col("mains") > 0)
+    own = F.when(in_main, F.col("others") + deal(F.col("mains"))).otherwise(deal(F.col("others")))
+    dealt = members.join(buckets, "key").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("others") + F.col("mains") - 1)))
+    blocks = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).where("low < others")
+    return (
+        blocks.select("key", "low", "high", "own", "component", "doc_id").join(texts, "doc_id")
+        .groupBy("key", "low", "high").applyInArrow(_links_between_classes, "a bigint, b bigint")
+    )
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id``: one row per row of ``docs`` (doc_id, text).
 
@@ -109,15 +183,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Equal texts are folded into one representative first.  In every bucket of a
     band, each class is compared through its smallest member with the smallest
-    and the greatest class, never all pairs; after classes have merged, buckets
-    that still hold several classes are compared again, until no new pair is left.
+    and the greatest class; after classes have merged, buckets that still hold
+    several classes are compared again, until no new pair is left.  Texts of one
+    bucket that are then in different classes are compared one by one.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     docs = docs.select("doc_id", "text")
     signed = (
         docs.where("doc_id IS NOT NULL").withColumn("digest", F.md5(F.coalesce("text", F.lit(""))))
-        .mapInArrow(_band_keys, "doc_id bigint, digest string, bands array<bigint>").checkpoint()
+        .mapInArrow(_signatures, "doc_id bigint, digest string, bands array<bigint>").checkpoint()
     )
     with_words = signed.where(F.size("bands") > 0)
     copies = with_words.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
@@ -127,11 +202,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
 
     classes = links = tested = None
+
+    def classed_members() -> DataFrame:
+        if classes is None:
+            return members.withColumn("component", F.col("doc_id"))
+        return members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+
     while True:
-        held = members.withColumn("component", F.col("doc_id"))
-        if classes is not None:
-            held = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-                "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        held = classed_members()
         leads = held.groupBy("key", "component").agg(F.min("doc_id").alias("lead"))
         ends = leads.groupBy("key").agg(F.min("lead").alias("low"), F.max("lead").alias("high")).where("low < high")
         pairs = (
@@ -156,6 +235,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         links = found if links is None else links.union(found)
         classes = components(links)
 
+    costs = texts.select("doc_id", (F.octet_length("text") + TEXT_COST).alias("cost"))
+    found = _remaining_links(classed_members().join(costs, "doc_id"), texts).checkpoint()
+    if not found.isEmpty():
+        classes = components(found if links is None else links.union(found))
+
     of_text = copies.select("digest", F.col("doc_id").alias("node"))
     if classes is not None:
         of_text = of_text.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))

@@ -13,6 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -154,8 +155,13 @@ def test_near_duplicates_match_all_pairs(spark, docs, no_docs):
     assert {r["doc_id"]: r["class_id"] for r in got.collect()} == linked_classes(rows)
 
 
-def test_links_in_buckets_of_many_unlike_texts_are_found(spark):
-    """Texts of one template share buckets without being similar; only some have a close partner."""
+@pytest.mark.parametrize("block_bytes", [near_dedup.BLOCK_BYTES, 20_000])
+def test_links_in_buckets_of_many_unlike_texts_are_found(spark, monkeypatch, block_bytes):
+    """Texts of one template share buckets without being similar; only some have a close partner.
+
+    Small blocks spread the texts of one bucket over several tasks.
+    """
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", block_bytes)
     pick, template, rows = random.Random(5), prose(900, 100).split(), []
     for _ in range(20):
         words = list(template)
@@ -170,6 +176,21 @@ def test_links_in_buckets_of_many_unlike_texts_are_found(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(frame).collect()} == expected
 
 
+@pytest.mark.parametrize("block_bytes", [near_dedup.BLOCK_BYTES, 12_000])
+def test_remaining_classes_of_a_bucket_are_all_compared(spark, monkeypatch, block_bytes):
+    """One bucket with a large class and strangers, two of which are alike."""
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", block_bytes)
+    texts = [(i, prose(40, 80) + f" copy{i}") for i in range(12)] + [(20 + i, prose(60 + i, 80)) for i in range(6)]
+    texts += [(40, prose(63, 80) + " more")]
+    doc, shingle, weight = near_dedup.shingles(pa.array([t for _, t in texts]), 5)
+    bands = dict(zip([i for i, _ in texts], near_dedup.band_keys(doc, shingle, weight, len(texts))))
+    shared = int(next(k for k in bands[23] if k in bands[40]))
+    members = spark.createDataFrame([(shared, i, 0 if i < 12 else i, len(t) + near_dedup.TEXT_COST) for i, t in texts],
+                                    "key bigint, doc_id bigint, component bigint, cost int")
+    found = near_dedup._remaining_links(members, spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert [sorted(r) for r in found] == [[23, 40]]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     found = {r["node"]: r["component"] for r in components.components(edges).collect()}
@@ -294,7 +315,6 @@ def test_toxicity_sees_through_disguise(spark, no_docs):
 
 
 def test_quality_network_gradient_and_learning(spark, no_docs):
-    import pyarrow as pa
     from ledgerwise.llm.text_arrays import utf8
 
     texts, labels = pa.array([prose(1, 30), "## ** " * 9, "", None, prose(2, 5)]), np.array([1, 0, 1, 0, 1], np.float32)
