@@ -1,14 +1,19 @@
 """Publish the current snapshot to a replica folder and restore from it.
 
-A replica folder holds ``replica_ledger.parquet`` (the published snapshot, all
-eight ledger columns) and ``loads.parquet`` (a copy of the load log, written
-last).  Snapshots are compared as multisets of whole rows, so an identical
-replica is never rewritten.
+A published snapshot is a folder with ``replica_ledger.parquet`` (all eight ledger
+columns) and ``loads.parquet`` (a copy of the load log).  Each publication has its
+own folder inside the replica folder, and a row appended to ``publications.parquet``
+makes it the one that readers see, so they never meet half a publication and none
+is overwritten.  A replica without publications holds the two tables itself.
+Snapshots are compared as multisets of whole rows, so an identical one is not
+published again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,24 +25,37 @@ from ledgerwise.session import checkpoint_root
 from ledgerwise.sources.tables import read_table, table_path
 
 OUTCOME_SCHEMA = "outcome string, rows bigint"
+PUBLICATIONS_SCHEMA = "number bigint, folder string"
+REFRESH_SCHEMA = (
+    "batch_id bigint, outcome string, load_id bigint, row_count bigint, publish string, published_rows bigint"
+)
 
 
 def _outcome(spark: SparkSession, outcome: str, rows: int = 0) -> DataFrame:
     return spark.createDataFrame([(outcome, rows)], OUTCOME_SCHEMA)
 
 
+def _latest_publication(spark: SparkSession, replica_dir: str) -> tuple[int, str]:
+    """Number and folder of the newest publication; 0 and the replica folder without any."""
+    path = table_path(replica_dir, "publications")
+    newest = None
+    if path_exists(spark, path):
+        newest = spark.read.schema(PUBLICATIONS_SCHEMA).parquet(path).orderBy(F.desc("number")).first()
+    return (newest["number"], f"{replica_dir.rstrip('/')}/{newest['folder']}") if newest else (0, replica_dir)
+
+
 def replica_exists(spark: SparkSession, replica_dir: str) -> bool:
-    return path_exists(spark, table_path(replica_dir, "replica_ledger"))
+    return path_exists(spark, table_path(_latest_publication(spark, replica_dir)[1], "replica_ledger"))
 
 
 def read_replica(spark: SparkSession, replica_dir: str) -> DataFrame:
-    return read_table(spark, replica_dir, "replica_ledger")
+    return read_table(spark, _latest_publication(spark, replica_dir)[1], "replica_ledger")
 
 
 def publish_replica(store: LedgerStore, replica_dir: str | None) -> DataFrame:
     """'disabled' without a replica; 'skipped' when there is nothing to publish or
-    the replica already holds the same rows; otherwise 'ok' after replacing the
-    replica snapshot and then its load-log copy."""
+    the replica already holds the same rows; otherwise 'ok' once the snapshot and a
+    copy of the load log are published."""
     spark = store.spark
     if not replica_dir:
         return _outcome(spark, "disabled")
@@ -46,9 +64,36 @@ def publish_replica(store: LedgerStore, replica_dir: str | None) -> DataFrame:
         return _outcome(spark, "skipped")
     if replica_exists(spark, replica_dir) and snapshots_equal(current, read_replica(spark, replica_dir)):
         return _outcome(spark, "skipped")
-    current.write.mode("overwrite").parquet(table_path(replica_dir, "replica_ledger"))
-    store.loads().write.mode("overwrite").parquet(table_path(replica_dir, "loads"))
-    return _outcome(spark, "ok", spark.read.parquet(table_path(replica_dir, "replica_ledger")).count())
+    number = _latest_publication(spark, replica_dir)[0] + 1
+    folder = f"publication-{number}-{uuid.uuid4().hex}"
+    target = f"{replica_dir.rstrip('/')}/{folder}"
+    current.write.parquet(table_path(target, "replica_ledger"))
+    store.loads().write.parquet(table_path(target, "loads"))
+    spark.createDataFrame([(number, folder)], PUBLICATIONS_SCHEMA).coalesce(1).write.mode("append") \
+        .parquet(table_path(replica_dir, "publications"))
+    return _outcome(spark, "ok", read_table(spark, target, "replica_ledger").count())
+
+
+def refresh_and_publish(store: LedgerStore, replica_dir: str | None, uploads: DataFrame, sheet_headers: DataFrame,
+                        sheet_rows: DataFrame, batch_id: int, now: dt.datetime) -> DataFrame:
+    """Load one batch as ``LedgerStore.full_refresh`` does and publish the new snapshot.
+
+    One row: 'loaded', with the load, its row count and the outcome of publishing, or
+    'rejected' when no workbook of the batch passes.  An error while publishing is a
+    warning and the outcome 'failed'; the recorded load stays.
+    """
+    spark, before = store.spark, store.current_load_id()
+    store.full_refresh(uploads, sheet_headers, sheet_rows, batch_id, now)
+    load_id = store.current_load_id()
+    if load_id == before:
+        return spark.createDataFrame([(batch_id, "rejected", None, None, None, None)], REFRESH_SCHEMA)
+    row_count = store.loads().where(F.col("load_id") == F.lit(load_id)).first()["row_count"]
+    try:
+        publish, published = publish_replica(store, replica_dir).first()
+    except Exception as error:  # whatever stops a publication, the load is done
+        warnings.warn(f"load {load_id} is recorded, but publishing it failed: {error}", stacklevel=2)
+        publish, published = "failed", 0
+    return spark.createDataFrame([(batch_id, "loaded", load_id, row_count, publish, published)], REFRESH_SCHEMA)
 
 
 def restore_replica(store: LedgerStore, replica_dir: str | None, overwrite: bool = False) -> DataFrame:
@@ -72,9 +117,9 @@ def restore_replica(store: LedgerStore, replica_dir: str | None, overwrite: bool
     rows = read_replica(spark, replica_dir).select(*LEDGER_COLUMNS)
     load_ids = [r[0] for r in rows.select("load_id").distinct().collect()]
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(store.ledger_path)
-    loads_copy = table_path(replica_dir, "loads")
-    if path_exists(spark, loads_copy):
-        loads = read_table(spark, replica_dir, "loads")
+    published = _latest_publication(spark, replica_dir)[1]
+    if path_exists(spark, table_path(published, "loads")):
+        loads = read_table(spark, published, "loads")
     else:
         loads = store.loads().where(~F.col("load_id").isin([i for i in load_ids if i is not None]))
     missing = [i for i in load_ids if i is not None]

@@ -257,6 +257,20 @@ class LedgerStore:
         rows = accepted_rows(verdicts, sheet_rows, remove_copies=False)
         return self.load_rows(rows, now, f"{info['file_name']}{SEED_SUFFIX}")[2]
 
+    def restore_backup(self, name: str, now: dt.datetime, source: str | None = None) -> DataFrame:
+        """Make the snapshot in backup ``name`` current again, as a new load.
+
+        Rows come from the backup file alone and are not judged again; they get new
+        ids in the order of their old ones.  The snapshot being replaced is backed up.
+        """
+        current = self.current_load_id()
+        load_id = (current or 0) + 1
+        numbered, total = number_rows_with_total(self.read_backup(name), [F.col("id")], name="id", start=self.max_id() + 1)
+        backup, _ = self.backup_current(now, current)
+        self._write_partition(numbered, load_id)
+        self._append_load(load_id, now, source or name, total, backup)
+        return snapshot(self.ledger(), load_id).select(*LEDGER_COLUMNS)
+
     # -------------------------------------------------------------- replay
     PROGRESS_SCHEMA = (
         "batch_id bigint, outcome string, load_id bigint, row_count bigint, "
