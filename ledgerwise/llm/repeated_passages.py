@@ -125,19 +125,35 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 _SIDE = LENGTH - ANCHOR  # a surrounding: so many bytes, the anchor, so many bytes
 _WIDTH = LENGTH + _SIDE
-_SURROUNDINGS = "anchor bigint, doc_id bigint, start bigint, around binary, block bigint"
+_SURROUNDINGS = "key bigint, doc_id bigint, starts binary, around binary"
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
     rows = np.ascontiguousarray(rows)
     return pa.FixedSizeBinaryArray.from_buffers(
-        pa.binary(_WIDTH), len(rows), [None, pa.py_buffer(rows.tobytes())]).cast(pa.binary())
+        pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(rows.tobytes())]).cast(pa.binary())
+
+
+def _packed(starts: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Lists of positions, each beginning at an index in ``first``, as 4-byte steps (even runs compress well)."""
+    steps = np.diff(starts, prepend=0)
+    steps[first] = starts[first]
+    ends = np.append(first, len(starts)).astype(np.int32) * 4
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(steps.astype(np.int32))])
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of packed lists, and the index at which each list begins (one more than lists)."""
+    data, offsets = utf8(column)
+    steps, first = data.copy().view(np.int32).astype(np.int64), offsets // 4
+    total = np.append(0, np.cumsum(steps))
+    return total[1:] - np.repeat(total[first[:-1]], np.diff(first)), first
 
 
 def _full_spans(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The part of each surrounding that lies in its document."""
     inside = around != _END
-    return inside.argmax(axis=1), _WIDTH - inside[:, ::-1].argmax(axis=1)
+    return inside.argmax(axis=1), around.shape[1] - inside[:, ::-1].argmax(axis=1)
 
 
 def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,8 +173,9 @@ def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
 def _surroundings(block: pa.Table, shared: pa.Table) -> pa.Table:
     """Surroundings of the shared anchors of a block; of equal ones the first document's.
 
-    The later copies within the block are repeats for certain: they leave as
-    spans (a null ``around``, the span's end in ``anchor``).
+    A row has every place at which its document has these bytes (``starts``).  The
+    copies in later documents of the block are repeats for certain: they leave as
+    spans (a null ``around``, start and end in ``starts``).
     """
     known = np.sort(shared["anchor"].drop_null().to_numpy())
     kept = []
@@ -177,37 +194,43 @@ def _surroundings(block: pa.Table, shared: pa.Table) -> pa.Table:
         ids = part["doc_id"].to_numpy()
         kept.append((anchor, ids[doc], at - _SIDE - starts[doc], around))
     if not kept:
-        return pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()),
-                          ("around", pa.binary()), ("block", pa.int64())]).empty_table()
-    anchor, doc, start, around = (np.concatenate(x) for x in zip(*kept))
-    anchor, doc, start, around, spans = _first_copies(anchor, doc, start, around)
-    number = block["block"][0].as_py()
-    n, m = len(anchor), len(spans[0])
-    return pa.table({
-        "anchor": np.concatenate((anchor, spans[2])), "doc_id": np.concatenate((doc, spans[0])),
-        "start": np.concatenate((start, spans[1])),
-        "around": pa.chunked_array([_binary(around), pa.nulls(m, pa.binary())]), "block": np.full(n + m, number)})
-
-
-def _first_copies(anchor, doc, start, around):
-    """Keep the first document's of equal surroundings; return the later documents' as spans."""
-    whole = np.ascontiguousarray(around).view(f"V{_WIDTH}").ravel()
-    rows = np.zeros((len(whole), -(-_WIDTH // 8) * 8), np.uint8)
-    rows[:, :_WIDTH] = around
+        return pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("starts", pa.binary()), ("around", pa.binary())]).empty_table()
+    rows, spans = _folded(*(np.concatenate(x) for x in zip(*kept)))
+    doc, start, end = _merged(*spans)
+    ends = _packed(np.stack((start, end), axis=1).ravel(), np.arange(len(doc)) * 2)
+    return pa.concat_tables([rows, pa.table([doc, doc, ends, pa.nulls(len(doc), pa.binary())], rows.column_names)])
+
+
+def _folded(key, doc, start, around):
+    """Of equal bytes only the first document's, with all their places there; and the later documents' as spans."""
+    lead = _leads(doc, around)
+    later = np.flatnonzero(doc > doc[lead])
+    low, high = _full_spans(around[later])
+    own = np.flatnonzero(doc == doc[lead])
+    own = own[np.argsort(lead[own], kind="stable")]
+    first = np.flatnonzero(np.diff(lead[own], prepend=-1))
+    keep = lead[own[first]]
+    rows = pa.table({"key": key[keep], "doc_id": doc[keep], "starts": _packed(start[own], first), "around": _binary(around[keep])})
+    return rows, (doc[later], start[later] + low, start[later] + high)
+
+
+def _leads(doc: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """For every row, a row of the smallest document with the same bytes."""
+    n, width = around.shape
+    rows = np.zeros((n, -(-width // 8) * 8), np.uint8)
+    rows[:, :width] = around
     parts = rows.view(np.uint64)
-    code = np.zeros(len(whole), np.uint64)
+    code = np.zeros(n, np.uint64)
     for i in range(parts.shape[1]):
         code = mix(code ^ parts[:, i])
     order = np.lexsort((doc, code))
-    code, sorted_doc = code[order], doc[order]
-    new = np.append(True, code[1:] != code[:-1])
-    lead = np.maximum.accumulate(np.where(new, np.arange(len(code)), 0))
-    same = (around[order] == around[order[lead]]).all(axis=1)  # beyond the code
-    later = order[same & (sorted_doc > sorted_doc[lead])]
-    low, high = _full_spans(around[later])
-    spans = _merged(doc[later], start[later] + low, start[later] + high)
-    keep = order[new | ~same]
-    return anchor[keep], doc[keep], start[keep], around[keep], spans
+    code = code[order]
+    new = np.append(True, code[1:] != code[:-1])[:n]
+    first = order[np.maximum.accumulate(np.where(new, np.arange(n), 0))]
+    same = (around[order] == around[first]).all(axis=1)  # beyond the code
+    lead = np.empty(n, np.int64)
+    lead[order] = np.where(same, first, order)
+    return lead
 
 
 def _ranks(data: np.ndarray) -> np.ndarray:
@@ -227,56 +250,64 @@ def _ranks(data: np.ndarray) -> np.ndarray:
         depth += step
 
 
-def _earlier_matches(doc: np.ndarray, start: np.ndarray, around: np.ndarray):
-    """Spans of windows that a smaller document of the same lot has, from the suffix order.
+def _earlier_matches(doc: np.ndarray, around: np.ndarray):
+    """Row, start and end of the windows that a smaller document of the same lot has, from the suffix order.
 
     Surroundings are laid out by document, so positions grow with doc_id.  In a
     run of suffixes that agree in ``LENGTH`` bytes, every position but the run's
     smallest has a smaller one before or after it in suffix order.
     """
     order = np.argsort(doc, kind="stable")
-    doc, start, around = doc[order], start[order], around[order]
+    doc, around = doc[order], around[order]
     data = np.append(around.ravel(), np.full(_SIDE + ANCHOR, _END, np.uint8))
     per_row = _SIDE + 1
     at = (np.arange(len(doc))[:, None] * _WIDTH + np.arange(per_row)).ravel()
     marked = np.append(0, np.cumsum(data == _END))
     at = at[marked[at + LENGTH] == marked[at]]
     if not len(at):
-        return doc[:0], start[:0], start[:0]
+        return order[:0], order[:0], order[:0]
     rank = _ranks(data)[at]
     suffixes = np.argsort(rank, kind="stable")
     row = at[suffixes] // _WIDTH
     new = np.append(True, np.diff(rank[suffixes]) != 0)
     first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
     matched = doc[row] > doc[row[first]]
-    begin = start[row[matched]] + at[suffixes][matched] % _WIDTH
-    return _merged(doc[row[matched]], begin, begin + LENGTH)
+    begin = at[suffixes][matched] % _WIDTH
+    return _merged(order[row[matched]], begin, begin + LENGTH)
 
 
 SORTED_ROWS = 1 << 14  # surroundings whose suffixes are sorted together, if one anchor has no more
 
 
+def _everywhere(row, low, high, doc, starts, first):
+    """Spans within some rows' bytes as spans of the documents, at each place that has these bytes."""
+    n = first[row + 1] - first[row]
+    at = np.arange(n.sum()) + np.repeat(first[row] - np.cumsum(n) + n, n)
+    return np.repeat(doc[row], n), starts[at] + np.repeat(low, n), starts[at] + np.repeat(high, n)
+
+
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated spans from all surroundings of some anchors."""
-    anchors_, docs, starts, texts = [], [], [], []
-    out = []
+    rows, out = [], []
     for batch in batches:
         is_span = pc.is_null(batch["around"])
         spans = batch.filter(is_span)
-        out.append(tuple(spans[c].to_numpy() for c in ("doc_id", "start", "anchor")))
-        rest = batch.filter(pc.invert(is_span))
-        anchors_.append(rest["anchor"].to_numpy())
-        docs.append(rest["doc_id"].to_numpy())
-        starts.append(rest["start"].to_numpy())
-        texts.append(utf8(rest["around"])[0].reshape(-1, _WIDTH))
-    if not docs:
+        ends = _unpacked(spans["starts"])[0]
+        out.append((spans["doc_id"].to_numpy(), ends[::2], ends[1::2]))
+        rows.append(batch.filter(pc.invert(is_span)))
+    if not rows:
         return
-    anchor, doc, start, around = (np.concatenate(x) for x in (anchors_, docs, starts, texts))
-    if len(anchor):
-        anchor, doc, start, around, spans = _first_copies(anchor, doc, start, around)
-        out.append(spans)
-        order = np.argsort(anchor, kind="stable")
-        anchor = anchor[order]
+    key, doc = (np.concatenate([b[c].to_numpy() for b in rows]) for c in ("key", "doc_id"))
+    around = np.concatenate([utf8(b["around"])[0].reshape(-1, _WIDTH) for b in rows])
+    places = _unpacked(pa.chunked_array([b["starts"] for b in rows]).cast(pa.large_binary()).combine_chunks())
+    del rows
+    if len(key):
+        lead = _leads(doc, around)
+        later = np.flatnonzero(doc > doc[lead])
+        out.append(_everywhere(later, *_full_spans(around[later]), doc, *places))
+        order = np.flatnonzero(doc == doc[lead])
+        order = order[np.argsort(key[order], kind="stable")]
+        anchor = key[order]
         equal = anchor[1:] == anchor[:-1]
         several = np.append(False, equal) | np.append(equal, False)  # a single one is new text
         order, anchor = order[several], anchor[several]
@@ -284,8 +315,9 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while begin < len(order):
             end = min(begin + SORTED_ROWS, len(order))
             end = int(np.searchsorted(anchor, anchor[end - 1], side="right"))
-            rows = order[begin:end]
-            out.append(_earlier_matches(doc[rows], start[rows], around[rows]))
+            lot = order[begin:end]
+            row, low, high = _earlier_matches(doc[lot], around[lot])
+            out.append(_everywhere(lot[row], low, high, doc, *places))
             begin = end
     doc, start, end = _merged(*(np.concatenate(x) for x in zip(*out)))
     yield pa.record_batch([pa.array(x) for x in (doc, start, end)], ["doc_id", "start", "end"])
@@ -349,7 +381,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     told = shared.unionByName(copies.select("doc_id", "block"), allowMissingColumns=True)
     spans = (
         by_block.cogroup(told.groupBy("block")).applyInArrow(_surroundings, _SURROUNDINGS)
-        .repartition(parts, "anchor").mapInArrow(_match, "doc_id bigint, start bigint, end bigint")
+        .repartition(parts, "key").mapInArrow(_match, "doc_id bigint, start bigint, end bigint")
         .union(copies.select("doc_id", F.lit(0).cast("bigint"), "n_bytes")).select("*", block)
     )
     schema = f"text string, other {dealt.schema['other'].dataType.simpleString()}, {_MEASURES}"

@@ -97,6 +97,18 @@ def test_repeated_passages_across_blocks(spark, monkeypatch):
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) == expected[r["document"]["doc_id"]]
 
 
+def test_passages_twice_in_one_document_are_cut_twice(spark, monkeypatch):
+    """The smaller document has the passage in other surroundings, in the same block or in another."""
+    passage, line = prose(200, 50)[:300], "-" * 400
+    rows = [(i, f"{prose(i, 20)} {passage} {prose(300 + i, 20)}") for i in range(3)]
+    rows += [(i, f"{passage}{line}{prose(i, 9)}{line[:90]}{passage}{line}{passage}") for i in range(3, 40)]
+    for size in (2000, 1 << 20):
+        monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", size)
+        got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+        found = {r["document"]["doc_id"]: tuple(r[1:]) for r in got.collect()}
+        assert found == passage_cuts(rows)
+
+
 def shingle_counts(text: str | None) -> Counter:
     words = (text or "").lower().split()
     return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
