@@ -14,11 +14,14 @@ corpus in one place is impossible, so the work is dealt out by content:
    meet by anchor.  There the suffixes are sorted.  Within a run of suffixes that
    agree in 50 bytes, the previous and next smaller positions lead to the first
    document of the run: the longest previous factor of all later ones reaches 50.
+   An anchor with too many surroundings to sort together sends each of its
+   windows instead, and equal windows meet.
 4. The matched spans return to their documents and are cut out.
 
 Documents are handled in blocks of bounded size, and copies within a block are
-folded before anything is sent, so a passage in very many documents costs a row
-for each block, not for each document.
+folded before anything is sent, so the inside of a passage in very many documents
+costs a row for each block, not for each document.  Where it ends, every document
+goes on differently; such windows have keys of their own and spread over all tasks.
 """
 
 from __future__ import annotations
@@ -32,13 +35,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.text_arrays import mix, powers, prefix_hash, slices, utf8
+from ledgerwise.llm.text_arrays import mix, powers, prefix_hash, slices, span_hash, utf8
 from ledgerwise.session import checkpoint_root
 
 LENGTH = 50
 ANCHOR = 20
 BLOCK_BYTES = 4 << 20  # text in a block of documents
 PARTITION_BLOCKS = 4
+SORTED_ROWS = 1 << 14  # surroundings whose suffixes are sorted together; an anchor with more sends windows
 _HASH_BITS = np.uint64(24)  # anchors are told apart by the upper 40 bits
 _END = 0xFF  # no UTF-8 text has this byte
 _NO_DOC = np.iinfo(np.int64).max  # stands for a null doc_id, which no span has
@@ -92,7 +96,7 @@ def _new_texts(block: pa.Table, copies: pa.ChunkedArray) -> Iterator[pa.Table]:
 
 
 def _block_anchors(block: pa.Table, copies: pa.Table) -> pa.Table:
-    """Distinct anchors of a block of documents, and whether two of its documents share one."""
+    """Distinct anchors of a block of documents and how often each occurs: negative if in one document only."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for part in _new_texts(block, copies["doc_id"]) if block.num_rows else ():
         data, starts, _ = _ended(part["text"].combine_chunks())
@@ -105,22 +109,24 @@ def _block_anchors(block: pa.Table, copies: pa.Table) -> pa.Table:
     at = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, np.int64)
     several = np.maximum.reduceat(doc, at) > np.minimum.reduceat(doc, at) if len(at) else np.zeros(0, bool)
     number = np.full(len(at), block["block"][0].as_py() if len(at) else 0, np.int64)
-    return pa.table({"anchor": anchor[at], "block": number, "several": several})
+    times = np.diff(np.append(at, len(anchor)))
+    return pa.table({"anchor": anchor[at], "block": number, "times": np.where(several, times, -times)})
 
 
-def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of all rows of some anchors, those whose anchor is in several documents."""
+def _shared_anchors(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Of all rows of some anchors, those whose anchor is in several documents, and whether it occurs over ``limit`` times."""
     rows = list(batches)
-    if not rows:
+    if not sum(b.num_rows for b in rows):
         return
-    anchor, block, several = (
-        np.concatenate([b[name].to_numpy(zero_copy_only=False) for b in rows]) for name in ("anchor", "block", "several"))
+    anchor, block, times = (np.concatenate([b[name].to_numpy() for b in rows]) for name in ("anchor", "block", "times"))
     del rows
     order = np.argsort(anchor)
-    anchor = anchor[order]
+    anchor, times = anchor[order], times[order]
     equal = anchor[1:] == anchor[:-1]
-    shared = several[order] | np.append(False, equal) | np.append(equal, False)
-    yield pa.record_batch([pa.array(anchor[shared]), pa.array(block[order][shared])], ["anchor", "block"])
+    shared = (times > 0) | np.append(False, equal) | np.append(equal, False)
+    at = np.flatnonzero(np.append(True, ~equal))
+    often = np.repeat(np.add.reduceat(np.abs(times), at) > limit, np.diff(np.append(at, len(anchor))))
+    yield pa.record_batch([pa.array(x[shared]) for x in (anchor, block[order], often)], ["anchor", "block", "often"])
 
 
 _SIDE = LENGTH - ANCHOR  # a surrounding: so many bytes, the anchor, so many bytes
@@ -170,35 +176,60 @@ def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
     return doc[at], start[at], np.maximum.reduceat(end, at)
 
 
+def _windows(data: np.ndarray, at: np.ndarray, anchor: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Starts of the windows of the ``chosen`` ones among all anchors of ``data``."""
+    order = anchor >> 8
+    low, high = at - _SIDE, at.copy()
+    low[1:] = np.where(order[:-1] < order[1:], np.maximum(low[1:], at[:-1] + 1), low[1:])
+    high[:-1] = np.where(order[1:] < order[:-1], np.minimum(high[:-1], at[1:] - _SIDE - 1), high[:-1])
+    chosen = chosen & (low <= high)
+    change = np.bincount(np.maximum(low[chosen], 0), minlength=len(data) + 1)
+    change -= np.bincount(high[chosen] + 1, minlength=len(data) + 1)
+    begin = np.flatnonzero(np.cumsum(change)[:len(data) - LENGTH + 1])
+    ended = np.append(0, np.cumsum(data == _END))
+    return begin[ended[begin] == ended[begin + LENGTH]]
+
+
 def _surroundings(block: pa.Table, shared: pa.Table) -> pa.Table:
-    """Surroundings of the shared anchors of a block; of equal ones the first document's.
+    """Surroundings of the shared anchors of a block, or single windows where an
+    anchor occurs too often; of equal ones the first document's.
 
     A row has every place at which its document has these bytes (``starts``).  The
     copies in later documents of the block are repeats for certain: they leave as
     spans (a null ``around``, start and end in ``starts``).
     """
-    known = np.sort(shared["anchor"].drop_null().to_numpy())
-    kept = []
+    told = shared.filter(pc.is_valid(shared["anchor"])).sort_by("anchor")
+    known, often = told["anchor"].to_numpy(), told["often"].to_numpy().astype(bool)
+    kept, single = [], []
     for part in _new_texts(block, shared["doc_id"]) if len(known) and block.num_rows else ():
         data, starts, ends = _ended(part["text"].combine_chunks())
+        ids = part["doc_id"].to_numpy()
         at, anchor = anchors(data)
         place = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
         hit = known[place] == anchor
-        at, anchor = at[hit], anchor[hit]
+        hot = hit & often[place]
+        if hot.any():
+            begin = _windows(data, at, anchor, hot)
+            doc = np.searchsorted(starts, begin, side="right") - 1
+            key = span_hash(prefix_hash(data), begin, begin + LENGTH).view(np.int64)
+            around = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[begin]
+            single.append((key, ids[doc], begin - starts[doc], around))
+        at, anchor = at[hit & ~hot], anchor[hit & ~hot]
         if not len(at):
             continue
         doc = np.searchsorted(starts, at, side="right") - 1
         index = (at - _SIDE)[:, None] + np.arange(_WIDTH)
         inside = (index >= starts[doc][:, None]) & (index < ends[doc][:, None])
         around = np.where(inside, data[np.clip(index, 0, len(data) - 1)], np.uint8(_END))
-        ids = part["doc_id"].to_numpy()
         kept.append((anchor, ids[doc], at - _SIDE - starts[doc], around))
-    if not kept:
-        return pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("starts", pa.binary()), ("around", pa.binary())]).empty_table()
-    rows, spans = _folded(*(np.concatenate(x) for x in zip(*kept)))
-    doc, start, end = _merged(*spans)
-    ends = _packed(np.stack((start, end), axis=1).ravel(), np.arange(len(doc)) * 2)
-    return pa.concat_tables([rows, pa.table([doc, doc, ends, pa.nulls(len(doc), pa.binary())], rows.column_names)])
+    tables = [pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("starts", pa.binary()), ("around", pa.binary())]).empty_table()]
+    for found in (kept, single):
+        if found:
+            rows, spans = _folded(*(np.concatenate(x) for x in zip(*found)))
+            doc, start, end = _merged(*spans)
+            ends = _packed(np.stack((start, end), axis=1).ravel(), np.arange(len(doc)) * 2)
+            tables += [rows, pa.table([doc, doc, ends, pa.nulls(len(doc), pa.binary())], rows.column_names)]
+    return pa.concat_tables(tables)
 
 
 def _folded(key, doc, start, around):
@@ -276,9 +307,6 @@ def _earlier_matches(doc: np.ndarray, around: np.ndarray):
     return _merged(order[row[matched]], begin, begin + LENGTH)
 
 
-SORTED_ROWS = 1 << 14  # surroundings whose suffixes are sorted together, if one anchor has no more
-
-
 def _everywhere(row, low, high, doc, starts, first):
     """Spans within some rows' bytes as spans of the documents, at each place that has these bytes."""
     n = first[row + 1] - first[row]
@@ -286,39 +314,48 @@ def _everywhere(row, low, high, doc, starts, first):
     return np.repeat(doc[row], n), starts[at] + np.repeat(low, n), starts[at] + np.repeat(high, n)
 
 
+def _repeats(rows: list[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Repeated spans from all surroundings of some anchors, or from all copies of some windows."""
+    key, doc = (np.concatenate([b[c].to_numpy() for b in rows]) for c in ("key", "doc_id"))
+    around = np.concatenate([utf8(b["around"])[0].reshape(-1, width) for b in rows])
+    places = _unpacked(pa.chunked_array([b["starts"] for b in rows]).cast(pa.large_binary()).combine_chunks())
+    rows.clear()
+    if not len(key):
+        return
+    lead = _leads(doc, around)
+    later = np.flatnonzero(doc > doc[lead])
+    yield _everywhere(later, *_full_spans(around[later]), doc, *places)
+    if width == LENGTH:
+        return
+    order = np.flatnonzero(doc == doc[lead])
+    order = order[np.argsort(key[order], kind="stable")]
+    anchor = key[order]
+    equal = anchor[1:] == anchor[:-1]
+    several = np.append(False, equal) | np.append(equal, False)  # a single one is new text
+    order, anchor = order[several], anchor[several]
+    begin = 0
+    while begin < len(order):
+        end = min(begin + SORTED_ROWS, len(order))
+        end = int(np.searchsorted(anchor, anchor[end - 1], side="right"))
+        lot = order[begin:end]
+        row, low, high = _earlier_matches(doc[lot], around[lot])
+        yield _everywhere(lot[row], low, high, doc, *places)
+        begin = end
+
+
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated spans from all surroundings of some anchors."""
-    rows, out = [], []
+    """Repeated spans from all rows of some keys."""
+    surroundings, windows, out = [], [], []
     for batch in batches:
-        is_span = pc.is_null(batch["around"])
-        spans = batch.filter(is_span)
+        size = pc.binary_length(batch["around"])
+        spans = batch.filter(pc.is_null(size))
         ends = _unpacked(spans["starts"])[0]
         out.append((spans["doc_id"].to_numpy(), ends[::2], ends[1::2]))
-        rows.append(batch.filter(pc.invert(is_span)))
-    if not rows:
+        surroundings.append(batch.filter(pc.equal(size, _WIDTH)))
+        windows.append(batch.filter(pc.equal(size, LENGTH)))
+    if not out:
         return
-    key, doc = (np.concatenate([b[c].to_numpy() for b in rows]) for c in ("key", "doc_id"))
-    around = np.concatenate([utf8(b["around"])[0].reshape(-1, _WIDTH) for b in rows])
-    places = _unpacked(pa.chunked_array([b["starts"] for b in rows]).cast(pa.large_binary()).combine_chunks())
-    del rows
-    if len(key):
-        lead = _leads(doc, around)
-        later = np.flatnonzero(doc > doc[lead])
-        out.append(_everywhere(later, *_full_spans(around[later]), doc, *places))
-        order = np.flatnonzero(doc == doc[lead])
-        order = order[np.argsort(key[order], kind="stable")]
-        anchor = key[order]
-        equal = anchor[1:] == anchor[:-1]
-        several = np.append(False, equal) | np.append(equal, False)  # a single one is new text
-        order, anchor = order[several], anchor[several]
-        begin = 0
-        while begin < len(order):
-            end = min(begin + SORTED_ROWS, len(order))
-            end = int(np.searchsorted(anchor, anchor[end - 1], side="right"))
-            lot = order[begin:end]
-            row, low, high = _earlier_matches(doc[lot], around[lot])
-            out.append(_everywhere(lot[row], low, high, doc, *places))
-            begin = end
+    out += [*_repeats(surroundings, _WIDTH), *_repeats(windows, LENGTH)]
     doc, start, end = _merged(*(np.concatenate(x) for x in zip(*out)))
     yield pa.record_batch([pa.array(x) for x in (doc, start, end)], ["doc_id", "start", "end"])
 
@@ -366,6 +403,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     doc_id count as copies of one document.
     """
     checkpoint_root(docs.sparkSession)
+    limit = SORTED_ROWS
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     parts = max(1, -(-blocks // PARTITION_BLOCKS))
@@ -375,8 +413,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     by_block = dealt.groupBy("block")
     copies = _whole_copies(docs).select("doc_id", "n_bytes", block).checkpoint()
     shared = (
-        by_block.cogroup(copies.groupBy("block")).applyInArrow(_block_anchors, "anchor bigint, block bigint, several boolean")
-        .repartition(parts, "anchor").mapInArrow(_shared_anchors, "anchor bigint, block bigint")
+        by_block.cogroup(copies.groupBy("block")).applyInArrow(_block_anchors, "anchor bigint, block bigint, times bigint")
+        .repartition(parts, "anchor").mapInArrow(lambda rows: _shared_anchors(rows, limit), "anchor bigint, block bigint, often boolean")
     )
     told = shared.unionByName(copies.select("doc_id", "block"), allowMissingColumns=True)
     spans = (

@@ -102,13 +102,27 @@ def test_passages_twice_in_one_document_are_cut_twice(spark, monkeypatch):
     passage, line = prose(200, 50)[:300], "-" * 400
     rows = [(i, f"{prose(i, 20)} {passage} {prose(300 + i, 20)}") for i in range(3)]
     rows += [(i, f"{passage}{line}{prose(i, 9)}{line[:90]}{passage}{line}{passage}") for i in range(3, 40)]
-    for size in (2000, 1 << 20):
+    for size, limit in ((2000, 1 << 14), (1 << 20, 1 << 14), (9000, 10), (1 << 20, 0)):
         monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", size)
+        monkeypatch.setattr(repeated_passages, "SORTED_ROWS", limit)
         got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
         found = {r["document"]["doc_id"]: tuple(r[1:]) for r in got.collect()}
         assert found == passage_cuts(rows)
 
 
+def test_no_key_gathers_a_row_for_each_document_with_a_common_line():
+    line = prose(400, 30)[:120]
+    texts = [f"{random.Random(i).random()} {i} {line} {i * i} {random.Random(-i).random()} and so on, page {i}" for i in range(2000)]
+    blocks = [pa.table({"doc_id": range(i, i + 200), "text": texts[i:i + 200], "block": [i] * 200}) for i in range(0, 2000, 200)]
+    none = pa.table({"doc_id": pa.array([], pa.int64())})
+    found = [b for block in blocks for b in repeated_passages._block_anchors(block, none).to_batches()]
+    shared = pa.Table.from_batches(repeated_passages._shared_anchors(iter(found), 100))
+    shared = shared.append_column("doc_id", pa.nulls(len(shared), pa.int64()))
+    rows = pa.concat_tables(repeated_passages._surroundings(block, shared) for block in blocks)
+    keys = Counter(rows.filter(rows["around"].is_valid())["key"].to_pylist())
+    assert max(keys.values()) <= 100
+
+
 def shingle_counts(text: str | None) -> Counter:
     words = (text or "").lower().split()
     return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
