@@ -4,7 +4,8 @@ Labelled pages tell how often a host's pages are bad.  Hosts with few labels
 borrow from their registered domain, domains from their suffix, and suffixes
 from all pages: every level is a beta-binomial prior for the next, as strong as
 the level's rates are alike.  A host is blocked when even a cautious bound of its
-bad share is high.  Everything is built-in SQL functions.
+bad share is high.  A host without labels is judged by the nearest level that has
+some, with a wider bound.  Everything is built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -53,7 +54,9 @@ def _prior_weight(counts: DataFrame) -> float:
                        F.sum(F.col("n") * F.col("n")).alias("squares"),
                        F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("within")).first()
     share = total["bad"] / total["n"] if total["n"] else 0.0
-    if not 0 < share < 1 or total["groups"] < 2:
+    if total["groups"] < 2:  # nothing tells how alike they are
+        return 0.0
+    if not 0 < share < 1:
         return 1e6
     spread = (total["within"] - total["n"] * share**2) / (share * (1 - share)) - (total["groups"] - 1)
     alike = spread / max(total["n"] - total["squares"] / total["n"] - (total["groups"] - 1), 1.0)
@@ -61,28 +64,32 @@ def _prior_weight(counts: DataFrame) -> float:
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """``host, n, bad, bad_share, bad_bound`` from labelled pages (host, bad).
+    """``host, n, bad, bad_share, bad_bound`` from pages (host, bad), where ``bad`` is null without a label.
 
     The registered domain is a host's last two labels, the suffix the last one.
+    Hosts under a suffix without any labelled page are left out.
     """
-    hosts = outcomes.where("bad IS NOT NULL").groupBy("host").agg(
-        F.count("*").alias("n"), F.sum(F.col("bad").cast("int")).alias("bad"))
+    hosts = outcomes.groupBy("host").agg(
+        F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad"))
     hosts = hosts.select("*", F.substring_index("host", ".", -2).alias("domain"),
                          F.substring_index("host", ".", -1).alias("suffix"))
-    overall = hosts.agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0
+    overall = hosts.where("n > 0").agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0
     above = None
     for i, level in enumerate(LEVELS):
         keys = LEVELS[:i + 1]
         counts = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         if above is None:
-            counts = counts.withColumn("prior", F.lit(overall))
+            counts = counts.where("n > 0").select("*", F.lit(overall).alias("prior"), F.lit(1.0).alias("all_sure"))
         else:  # what the level above knows from its other members
             others = (F.col("all_bad") - F.col("bad") + weight * F.col("all_prior")) / (F.col("all_n") - F.col("n") + weight)
             counts = counts.join(above, keys[:-1]).withColumn("prior", others)
-        weight = F.lit(max(_prior_weight(counts), LEAST_PRIOR))
-        above = counts.select(*keys, *[F.col(c).alias(f"all_{c}") for c in ("n", "bad", "prior")])
+        weight = F.lit(max(_prior_weight(counts.where("n > 0")), LEAST_PRIOR))
+        # the part of share * (1 - share) that is not variance; without labels, the doubt of the level above adds up
+        sure = (1 - 1 / (F.col("n") + weight + 1)) * F.when(F.col("n") > 0, 1.0).otherwise(F.col("all_sure"))
+        counts = counts.withColumn("sure", sure)
+        above = counts.select(*keys, *[F.col(c).alias(f"all_{c}") for c in ("n", "bad", "prior", "sure")])
     counts = counts.withColumn("bad_share", (F.col("bad") + weight * F.col("prior")) / (F.col("n") + weight))
-    deviation = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("n") + weight + 1))
+    deviation = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) * (1 - F.col("sure")))
     return counts.select("host", "n", "bad", "bad_share", (F.col("bad_share") - DEVIATIONS * deviation).alias("bad_bound"))
 
 
@@ -91,12 +98,13 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str]) ->
 
     ``outcomes`` (host, bad) are labelled pages, ``rules`` maps ``host/path`` to
     ``allow`` or ``block``.  Without a rule, a page is blocked if its host's bad
-    share surely exceeds 30 %; a host without labels is allowed.
+    share surely exceeds 30 %; a host under a suffix without labels is allowed.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     parsed = parsed.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    known = host_reputation(outcomes).select("host", "bad_share", "bad_bound")
+    unlabelled = parsed.select("host", F.lit(None).cast("boolean").alias("bad"))
+    known = host_reputation(outcomes.select("host", "bad").union(unlabelled)).select("host", "bad_share", "bad_bound")
     verdict = F.when(F.col("bad_bound") > MAX_BAD_SHARE, "block").otherwise("allow")
     for rule, decision in rules.items():
         verdict = F.when(F.col("rule") == rule, decision).otherwise(verdict)

@@ -393,6 +393,15 @@ def test_url_parts_rules_and_reputation(spark):
     assert url_reputation.judge_urls(pages, outcomes.where("false"), {}).where("verdict = 'block'").count() == 0
 
 
+def test_hosts_without_labels_are_judged_by_the_nearest_level_with_some(spark):
+    outcomes = [(f"h{i % 4}.bad.com", True) for i in range(80)] + [(f"h{i % 4}.d{i % 7}.com", i % 20 == 0) for i in range(300)]
+    outcomes += [(f"h{i % 4}.d{i % 9}.junk", True) for i in range(200)]
+    expected = {"new.bad.com": "block", "new.d1.com": "allow", "new.com": "allow", "new.other.junk": "block", "new.org": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{host}/1") for i, host in enumerate(expected)], "page_id bigint, url string")
+    got = url_reputation.judge_urls(pages, spark.createDataFrame(outcomes, "host string, bad boolean"), {}).collect()
+    assert {r["host"]: r["verdict"] for r in got} == expected
+
+
 def test_pipeline(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     packed = corpus_pipeline.run(spark, f"{data_root}/sf0.001").collect()
