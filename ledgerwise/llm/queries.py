@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.llm import (
-    decontamination, language_id, near_dedup, packing, quality_net, quality_rules, repeated_passages, sharding, toxicity,
+    decontamination, language_id, license_notices, near_dedup, packing, quality_net, quality_rules, repeated_passages, sharding, toxicity,
     url_reputation,
 )
 from ledgerwise.sources.tables import table_path
@@ -98,3 +98,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return decontamination.contained_items(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    return license_notices.scan_licenses(docs).select(
+        "document.doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
