@@ -8,22 +8,25 @@ register.  Two documents agree in a register with the probability that is their
 probability Jaccard similarity, so documents that agree in a band of registers
 become candidates, and their exact similarity decides.
 
-Buckets of near copies may be huge, so each is first compared through a few of its
-members, round by round, which joins most copies at a cost linear in the bucket.
-Only texts that are still in different classes are then compared with each other.
+Buckets of near copies may be huge, so their texts are first compared with two of them
+only, which joins most copies at a cost linear in the bucket.  Texts that are still in
+different classes are then compared with each other.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from ledgerwise.llm.components import components
 from ledgerwise.llm.text_arrays import mix, shingles, slices
+from ledgerwise.operators.joins import broadcast_if_small
 from ledgerwise.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -113,6 +116,17 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch([part["a"], part["b"]], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to every text its sketch: one byte of each of many registers."""
+    for batch in batches:
+        for part in slices(batch):
+            doc, shingle, weight = shingles(part["text"], SHINGLE_WORDS)
+            sketch = (prob_min_hash(doc, shingle, weight, part.num_rows, SKETCH_REGISTERS) & np.uint64(255)).astype(np.uint8)
+            column = pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(SKETCH_REGISTERS), part.num_rows, [None, pa.py_buffer(sketch.tobytes())])
+            yield pa.record_batch([part["node"], part["text"], column.cast(pa.binary())], ["node", "text", "sketch"])
+
+
 def _links_between_classes(key: tuple, texts: pa.Table) -> pa.Table:
     """Similar pairs of different classes within one block of a bucket, or between two.
 
@@ -120,34 +134,34 @@ def _links_between_classes(key: tuple, texts: pa.Table) -> pa.Table:
     common band only.  Once a pair links two classes, their other pairs are left out.
     """
     bucket, low, high = (k.as_py() for k in key)
-    sets, sketches, bands = [], [], []
-    for part in slices(texts):
-        n = part.num_rows
-        doc, shingle, weight = shingles(part["text"].combine_chunks(), SHINGLE_WORDS)
-        at = np.searchsorted(doc, np.arange(n + 1))
-        sets += [(shingle[i:j], weight[i:j]) for i, j in zip(at, at[1:])]
-        sketches.append((prob_min_hash(doc, shingle, weight, n, SKETCH_REGISTERS) & np.uint64(255)).astype(np.uint8))
-        bands.append(band_keys(doc, shingle, weight, n))
-    sketches, bands = np.concatenate(sketches), np.concatenate(bands)
-    ids, block = texts["doc_id"].to_numpy(), texts["own"].to_numpy()
+    n = texts.num_rows
+    sketches = np.frombuffer(b"".join(texts["sketch"].to_pylist()), np.uint8).reshape(n, SKETCH_REGISTERS)
+    bands = texts["bands"].combine_chunks().flatten().to_numpy().reshape(n, BANDS)
+    block = texts["own"].to_numpy()
     label = np.unique(texts["component"].to_numpy(), return_inverse=True)[1]
-    found = []
+
+    @functools.cache
+    def weighted_set(i: int) -> tuple[np.ndarray, np.ndarray]:
+        return shingles(texts["text"].slice(i, 1).combine_chunks(), SHINGLE_WORDS)[1:]
+
+    a, b = [], []
     for i in np.flatnonzero(block == low):
-        others = np.flatnonzero((block == high) & (label != label[i]) & ((low != high) | (np.arange(len(ids)) > i)))
+        others = np.flatnonzero((block == high) & (label != label[i]) & ((low != high) | (np.arange(n) > i)))
         others = others[(sketches[others] == sketches[i]).sum(axis=1) >= SKETCH_MATCHES]
         common = bands[others] == bands[i]
         for j in others[bands[i][common.argmax(axis=1)] == bucket]:
-            if label[i] != label[j] and probability_jaccard(*sets[i], *sets[j]) >= SIMILARITY:
-                found.append((ids[i], ids[j]))
+            if label[i] != label[j] and probability_jaccard(*weighted_set(int(i)), *weighted_set(int(j))) >= SIMILARITY:
+                a.append(i)
+                b.append(j)
                 label[label == label[j]] = label[i]
-    a, b = zip(*found) if found else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    nodes = texts["node"].combine_chunks()
+    return pa.table({"a": nodes.take(pa.array(a, pa.int64())), "b": nodes.take(pa.array(b, pa.int64()))})
 
 
 def _remaining_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """``a, b``: links between texts of one bucket whose classes still differ.
 
-    ``members`` has key, doc_id, component and cost, ``texts`` doc_id and text.  The texts
+    ``members`` has key, node, component, bands and cost, ``texts`` node and text.  The texts
     of a bucket are dealt into blocks of bounded size.  Blocks of its largest class are
     compared with those of the other classes only, so one huge class costs no more
     than its size times the number of strangers in its bucket.
@@ -156,102 +170,108 @@ def _remaining_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     buckets = shares.groupBy("key").agg(
         F.max_by("component", F.struct("cost", "component")).alias("largest"), F.max("cost").alias("main"),
         F.sum("cost").alias("total"), F.sum("texts").alias("texts"), F.count("*").alias("classes"),
-    ).where("classes > 1 AND NOT (texts = classes AND texts <= 3)")  # the rounds compared all pairs of up to three
+    ).where("classes > 1 AND texts > 3")  # all pairs of up to three were compared before
     one = F.col("total") <= BLOCK_BYTES
     buckets = buckets.select(
         "key", "largest", F.when(one, 1).otherwise(F.ceil((F.col("total") - F.col("main")) / BLOCK_BYTES)).cast("int").alias("others"),
         F.when(one, 0).otherwise(F.ceil(F.col("main") / BLOCK_BYTES)).cast("int").alias("mains"))
-    deal = lambda blocks: F.pmod(F.xxhash64("doc_id"), F.greatest(blocks, F.lit(1))).cast("int")
+    deal = lambda blocks: F.pmod(F.xxhash64("node"), F.greatest(blocks, F.lit(1))).cast("int")
     in_main = (F.col("component") == F.col("largest")) & (F.col("mains") > 0)
     own = F.when(in_main, F.col("others") + deal(F.col("mains"))).otherwise(deal(F.col("others")))
-    dealt = members.join(buckets, "key").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("others") + F.col("mains") - 1)))
-    blocks = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).where("low < others")
+    dealt = members.join(buckets, "key").withColumn("own", own).checkpoint()
+    sketched = texts.join(dealt.select("node").distinct(), "node", "left_semi").mapInArrow(
+        _sketches, StructType([*texts.schema, StructField("sketch", BinaryType())]))
+    blocks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") + F.col("mains") - 1)))
+    blocks = blocks.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).where("low < others")
     return (
-        blocks.select("key", "low", "high", "own", "component", "doc_id").join(texts, "doc_id")
-        .groupBy("key", "low", "high").applyInArrow(_links_between_classes, "a bigint, b bigint")
+        blocks.select("key", "low", "high", "own", F.col("component.digest").alias("component"), "bands", "node").join(sketched, "node")
+        .groupBy("key", "low", "high").applyInArrow(_links_between_classes, _links_schema(texts))
     )
 
 
+def _links_schema(texts: DataFrame) -> StructType:
+    return StructType([StructField(side, texts.schema["node"].dataType) for side in ("a", "b")])
+
+
+def _text_classes(docs: DataFrame) -> DataFrame:
+    """``doc_id, digest, class_id, first``: the class of every row of ``docs`` (doc_id, text) with a doc_id.
+
+    ``first`` tells whether the row holds the text that leads its class, under the class id.
+    """
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text", _digest(docs).alias("digest"))
+    signed = docs.mapInArrow(
+        _signatures, StructType([docs.schema["doc_id"], docs.schema["digest"], StructField("bands", ArrayType(LongType()))])).checkpoint()
+    with_words = signed.where(F.size("bands") > 0)
+    copies = with_words.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
+    # A node is one text.  Nodes sort by their smallest doc_id, so the smallest of a class has the class id.
+    node = F.struct("doc_id", "digest").alias("node")
+    buckets = copies.select(node, "bands", F.explode("bands").alias("key"))
+    shared = buckets.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    members = buckets.join(shared, "key").checkpoint()
+    texts = docs.select(node, "text").join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+
+    pairs = members.select(F.explode(F.array(
+        F.struct(F.col("low").alias("a"), F.col("node").alias("b")),
+        F.struct(F.col("node").alias("a"), F.col("high").alias("b")))).alias("pair")).select("pair.*").where("a < b").distinct()
+    classes = components(
+        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        .select("a", "b", "text_a", "text_b").mapInArrow(_similar_pairs, _links_schema(texts)))
+    class_of = broadcast_if_small(classes, written=True)
+
+    # Links found from here on join whole classes, each taken as its leading node.
+    costs = texts.select("node", (F.octet_length("text") + TEXT_COST).alias("cost"))
+    found = _remaining_links(members.join(costs, "node").join(class_of, "node", "left").select(
+        "key", "node", "bands", "cost", F.coalesce("component", "node").alias("component")), texts)
+    for side in ("a", "b"):
+        found = found.join(class_of.withColumnRenamed("node", side), side, "left").withColumn(
+            side, F.coalesce("component", side)).drop("component")
+    merged = components(found).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    classed = classes.join(broadcast_if_small(merged, written=True), "component", "full_outer").select(
+        F.coalesce("node", "component").alias("node"), F.coalesce("merged", "component").alias("component"))
+
+    linked = broadcast_if_small(classed.select(F.col("node.digest").alias("digest"), "component").distinct())
+    leads = copies.select("digest", node).join(linked, "digest", "left").select("digest", F.coalesce("component", "node").alias("lead"))
+    alone = signed.where("size(bands) = 0")
+    return with_words.join(leads, "digest").select(
+        "doc_id", "digest", F.col("lead.doc_id").alias("class_id"), (F.struct("doc_id", "digest") == F.col("lead")).alias("first"),
+    ).union(alone.select("doc_id", "digest", F.col("doc_id").alias("class_id"), F.lit(True)))
+
+
+def _digest(docs: DataFrame) -> Column:
+    return F.md5(F.coalesce(docs["text"], F.lit("")))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id``: one row per row of ``docs`` (doc_id, text).
 
     Documents belong together when a chain of links of probability Jaccard
     similarity 0.8 or more joins them; the class id is the smallest doc_id of
     the class.  Equal texts always share a class.  A text that is null or has no
-    word is a class of its own.  A null doc_id gets a null class.
+    word is a class of its own.  A null doc_id gets a null class.  Rows may repeat,
+    and one doc_id may have several texts, each with its own class.  Very long texts
+    are compared whole.
 
-    Equal texts are folded into one representative first.  In every bucket of a
-    band, each class is compared through its smallest member with the smallest
-    and the greatest class; after classes have merged, buckets that still hold
-    several classes are compared again, until no new pair is left.  Texts of one
-    bucket that are then in different classes are compared one by one.
+    Equal texts are folded into one node first.  In every bucket of a band, each text
+    is compared with the first and the last one, which joins most near copies.  Texts
+    of one bucket that are then in different classes are compared one by one.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    docs = docs.select("doc_id", "text")
-    signed = (
-        docs.where("doc_id IS NOT NULL").withColumn("digest", F.md5(F.coalesce("text", F.lit(""))))
-        .mapInArrow(_signatures, "doc_id bigint, digest string, bands array<bigint>").checkpoint()
-    )
-    with_words = signed.where(F.size("bands") > 0)
-    copies = with_words.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
-    buckets = copies.select("doc_id", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = buckets.join(shared.select("key"), "key").checkpoint()
-    texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
-
-    classes = links = tested = None
-
-    def classed_members() -> DataFrame:
-        if classes is None:
-            return members.withColumn("component", F.col("doc_id"))
-        return members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-
-    while True:
-        held = classed_members()
-        leads = held.groupBy("key", "component").agg(F.min("doc_id").alias("lead"))
-        ends = leads.groupBy("key").agg(F.min("lead").alias("low"), F.max("lead").alias("high")).where("low < high")
-        pairs = (
-            leads.join(ends, "key")
-            .select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("lead").alias("b")),
-                                      F.struct(F.col("lead").alias("a"), F.col("high").alias("b")))).alias("pair"))
-            .select("pair.*").where("a < b").distinct()
-        )
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        if pairs.isEmpty():
-            break
-        found = (
-            pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_similar_pairs, "a bigint, b bigint").checkpoint()
-        )
-        if found.isEmpty():
-            break
-        tested = pairs if tested is None else tested.union(pairs)
-        links = found if links is None else links.union(found)
-        classes = components(links)
-
-    costs = texts.select("doc_id", (F.octet_length("text") + TEXT_COST).alias("cost"))
-    found = _remaining_links(classed_members().join(costs, "doc_id"), texts).checkpoint()
-    if not found.isEmpty():
-        classes = components(found if links is None else links.union(found))
-
-    of_text = copies.select("digest", F.col("doc_id").alias("node"))
-    if classes is not None:
-        of_text = of_text.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
-    else:
-        of_text = of_text.withColumnRenamed("node", "class_id")
-    classed = with_words.join(of_text, "digest").select("doc_id", "class_id")
-    alone = signed.where(F.size("bands") == 0).select("doc_id", F.col("doc_id").alias("class_id"))
+    checkpoint_root(docs.sparkSession)
     unnamed = docs.where("doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id"))
-    return classed.union(alone).union(unnamed)
+    return _text_classes(docs).select("doc_id", "class_id").union(unnamed)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs``, all columns, without the documents whose near-duplicate class has a smaller doc_id."""
-    later = near_duplicate_classes(docs).where("class_id < doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """``docs``, all columns, with one row of every near-duplicate class: its first text, under the class id.
+
+    A row delivered several times stays once.  Rows without a doc_id all stay, and so
+    does every null or blank text.
+    """
+    checkpoint_root(docs.sparkSession)
+    rows = _text_classes(docs).groupBy(F.col("doc_id").alias("row_id"), F.col("digest").alias("row_digest")).agg(
+        F.bool_or("first").alias("first"), F.count("*").alias("copies"))
+    listed = rows.where("NOT first OR copies > 1").checkpoint()
+    at = lambda some: (docs["doc_id"] == some["row_id"]) & (_digest(docs) == some["row_digest"])
+    others, repeated = broadcast_if_small(listed, written=True), broadcast_if_small(listed.where("first"), written=True)
+    again = docs.join(repeated, at(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(others, at(others), "left_anti").union(again)

@@ -8,6 +8,7 @@ The order changes the cost only: a text is kept if no rule rejects it.
 
 from __future__ import annotations
 
+import re
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -39,6 +40,9 @@ def _odd_word_length(t: Text) -> bool:
     return not 2.5 <= t.word_chars / t.n_words <= 15
 
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
+
 def _many_symbols(t: Text) -> bool:
     return t.n_symbols > 0.2 * t.n_words
 
@@ -48,7 +52,7 @@ def _repeated_lines(t: Text) -> bool:
 
 
 def _shouting(t: Text) -> bool:
-    return sum(map(str.isupper, t.text.split())) > 0.5 * t.n_words
+    return sum(map(str.isupper, WORD.findall(t.text))) > 0.5 * t.n_words
 
 
 def _few_letters(t: Text) -> bool:
@@ -56,7 +60,7 @@ def _few_letters(t: Text) -> bool:
 
 
 def _one_word_rules(t: Text) -> bool:
-    return Counter(t.text.lower().split()).most_common(1)[0][1] > 0.3 * t.n_words
+    return Counter(WORD.findall(t.text.lower())).most_common(1)[0][1] > 0.3 * t.n_words
 
 
 # Each tells whether it rejects a text; only texts with words get here.

@@ -211,10 +211,31 @@ def test_remaining_classes_of_a_bucket_are_all_compared(spark, monkeypatch, bloc
     doc, shingle, weight = near_dedup.shingles(pa.array([t for _, t in texts]), 5)
     bands = dict(zip([i for i, _ in texts], near_dedup.band_keys(doc, shingle, weight, len(texts))))
     shared = int(next(k for k in bands[23] if k in bands[40]))
-    members = spark.createDataFrame([(shared, i, 0 if i < 12 else i, len(t) + near_dedup.TEXT_COST) for i, t in texts],
-                                    "key bigint, doc_id bigint, component bigint, cost int")
-    found = near_dedup._remaining_links(members, spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
-    assert [sorted(r) for r in found] == [[23, 40]]
+    node = lambda i: (i, f"digest{i}")
+    nodes = "struct<doc_id: bigint, digest: string>"
+    members = spark.createDataFrame(
+        [(shared, node(i), node(0 if i < 12 else i), [int(k) for k in bands[i]], len(t) + near_dedup.TEXT_COST) for i, t in texts],
+        f"key bigint, node {nodes}, component {nodes}, bands array<bigint>, cost int")
+    frame = spark.createDataFrame([(node(i), t) for i, t in texts], f"node {nodes}, text string")
+    found = near_dedup._remaining_links(members, frame).collect()
+    assert [sorted((r["a"]["doc_id"], r["b"]["doc_id"])) for r in found] == [[23, 40]]
+
+
+def test_near_duplicates_among_repeated_rows_and_ids(spark):
+    """A row delivered twice stays once, and every text of a doc_id is compared."""
+    a, b = prose(300, 60), prose(301, 60)
+    rows = [(1, a, "x"), (2, b, "y"), (2, a, "y"), (3, b, "z"), (4, prose(302, 60), "u"), (4, prose(302, 60), "u"), (None, a, "v")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, `dotted.name` string")
+    classes = sorted((r["doc_id"], r["class_id"]) for r in near_dedup.near_duplicate_classes(docs.where("doc_id > 0")).collect())
+    assert classes == [(1, 1), (2, 1), (2, 2), (3, 2), (4, 4), (4, 4)]
+    kept = near_dedup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["dotted.name"] for r in kept.collect()) == ["u", "v", "x", "y"]
+
+
+def test_quality_rules_take_other_blanks_as_words(spark):
+    docs = spark.createDataFrame([(1, "\u00a0 " * 30)], "doc_id bigint, text string")
+    assert quality_rules.judge_quality(docs).first()["n_words"] == 30
 
 
 def test_components_of_a_long_chain(spark):
