@@ -50,14 +50,15 @@ def stored_ledger_audit(ledger: DataFrame, loads: DataFrame) -> DataFrame:
         F.count_if(~F.coalesce(F.col("status").isin(SETTLED, ACTIVE), F.lit(False))).alias("bad_status"),
     )
     by_id = ledger.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"), F.collect_set("load_id").alias("load_ids")
+        F.count(F.lit(1)).alias("n"), F.collect_set(F.struct("load_id")).alias("load_ids")
     ).where(F.col("n") > 1)
     repeated = (
-        by_id.select(F.explode("load_ids").alias("load_id"))
+        by_id.select(F.inline("load_ids"))
         .groupBy("load_id").agg(F.count(F.lit(1)).alias("repeated_ids"))
     )
     recorded = loads.select("load_id").where(F.col("load_id").isNotNull()).distinct().withColumn("recorded", F.lit(True))
-    out = per_load.join(repeated, "load_id", "left").join(recorded, "load_id", "left")
+    same_load = per_load["load_id"].eqNullSafe(repeated["load_id"])  # rows without a load are checked, too
+    out = per_load.join(repeated, same_load, "left").drop(repeated["load_id"]).join(recorded, "load_id", "left")
     return out.select(
         "load_id",
         F.coalesce("recorded", F.lit(False)).alias("recorded"),

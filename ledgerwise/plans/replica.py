@@ -1,10 +1,8 @@
 """Publish the current snapshot to a replica folder and restore from it.
 
-A published snapshot is a folder with ``replica_ledger.parquet`` (all eight ledger
-columns) and ``loads.parquet`` (a copy of the load log).  Each publication has its
-own folder inside the replica folder, and a row appended to ``publications.parquet``
-makes it the one that readers see, so they never meet half a publication and none
-is overwritten.  A replica without publications holds the two tables itself.
+A replica is a folder of tables like a store: ``replica_ledger`` (all eight ledger
+columns) and ``loads`` (a copy of the load log).  A publication replaces both in one
+step (``sources.tables.replace_tables``), so readers never meet half a publication.
 Snapshots are compared as multisets of whole rows, so an identical one is not
 published again.
 """
@@ -12,20 +10,17 @@ published again.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.operators.compare import snapshots_equal
-from ledgerwise.plans.store import LedgerStore, path_exists
-from ledgerwise.schema import LEDGER_COLUMNS, LOADS_SCHEMA
-from ledgerwise.session import checkpoint_root
-from ledgerwise.sources.tables import read_table, table_path
+from ledgerwise.plans.store import LOG_SCHEMA, LedgerStore
+from ledgerwise.schema import LEDGER_COLUMNS
+from ledgerwise.sources.tables import current_path, path_exists, read_table, replace_tables
 
 OUTCOME_SCHEMA = "outcome string, rows bigint"
-PUBLICATIONS_SCHEMA = "number bigint, folder string"
 REFRESH_SCHEMA = (
     "batch_id bigint, outcome string, load_id bigint, row_count bigint, publish string, published_rows bigint"
 )
@@ -35,21 +30,12 @@ def _outcome(spark: SparkSession, outcome: str, rows: int = 0) -> DataFrame:
     return spark.createDataFrame([(outcome, rows)], OUTCOME_SCHEMA)
 
 
-def _latest_publication(spark: SparkSession, replica_dir: str) -> tuple[int, str]:
-    """Number and folder of the newest publication; 0 and the replica folder without any."""
-    path = table_path(replica_dir, "publications")
-    newest = None
-    if path_exists(spark, path):
-        newest = spark.read.schema(PUBLICATIONS_SCHEMA).parquet(path).orderBy(F.desc("number")).first()
-    return (newest["number"], f"{replica_dir.rstrip('/')}/{newest['folder']}") if newest else (0, replica_dir)
-
-
 def replica_exists(spark: SparkSession, replica_dir: str) -> bool:
-    return path_exists(spark, table_path(_latest_publication(spark, replica_dir)[1], "replica_ledger"))
+    return path_exists(spark, current_path(spark, replica_dir, "replica_ledger"))
 
 
 def read_replica(spark: SparkSession, replica_dir: str) -> DataFrame:
-    return read_table(spark, _latest_publication(spark, replica_dir)[1], "replica_ledger")
+    return read_table(spark, replica_dir, "replica_ledger")
 
 
 def publish_replica(store: LedgerStore, replica_dir: str | None) -> DataFrame:
@@ -64,14 +50,8 @@ def publish_replica(store: LedgerStore, replica_dir: str | None) -> DataFrame:
         return _outcome(spark, "skipped")
     if replica_exists(spark, replica_dir) and snapshots_equal(current, read_replica(spark, replica_dir)):
         return _outcome(spark, "skipped")
-    number = _latest_publication(spark, replica_dir)[0] + 1
-    folder = f"publication-{number}-{uuid.uuid4().hex}"
-    target = f"{replica_dir.rstrip('/')}/{folder}"
-    current.write.parquet(table_path(target, "replica_ledger"))
-    store.loads().write.parquet(table_path(target, "loads"))
-    spark.createDataFrame([(number, folder)], PUBLICATIONS_SCHEMA).coalesce(1).write.mode("append") \
-        .parquet(table_path(replica_dir, "publications"))
-    return _outcome(spark, "ok", read_table(spark, target, "replica_ledger").count())
+    replace_tables(spark, replica_dir, {"replica_ledger": current, "loads": store.log()})
+    return _outcome(spark, "ok", read_replica(spark, replica_dir).count())
 
 
 def refresh_and_publish(store: LedgerStore, replica_dir: str | None, uploads: DataFrame, sheet_headers: DataFrame,
@@ -101,10 +81,12 @@ def restore_replica(store: LedgerStore, replica_dir: str | None, overwrite: bool
     'skipped' when a load is recorded locally and overwriting was not asked for;
     otherwise 'ok' once the local current snapshot equals the replica's rows.
 
-    Empty local tables never block a restore.  The replica's rows go to their
-    load partitions first and the load log last.  A replica without a copy of the
-    log keeps the local log rows below the restored load; the restored load is
-    then recorded with the present time and its row count.
+    Empty local tables never block a restore.  The replica's rows go to the partitions
+    of their loads first; then its load log replaces the local one in one step, so a
+    restore that stops anywhere leaves a readable log, and can be repeated.  A replica
+    without a copy of the log keeps the local log rows below the restored load; the
+    restored load is then recorded with the present time and its row count.  An empty
+    replica is restored as a new load without rows.
     """
     spark = store.spark
     if not replica_dir:
@@ -115,24 +97,17 @@ def restore_replica(store: LedgerStore, replica_dir: str | None, overwrite: bool
     if not overwrite and not store.loads().isEmpty():
         return _outcome(spark, "skipped")
     rows = read_replica(spark, replica_dir).select(*LEDGER_COLUMNS)
-    load_ids = [r[0] for r in rows.select("load_id").distinct().collect()]
+    counts = {r[0]: r[1] for r in rows.where("load_id IS NOT NULL").groupBy("load_id").count().collect()}
+    published = current_path(spark, replica_dir, "loads")
+    log = spark.read.schema(LOG_SCHEMA).parquet(published) if path_exists(spark, published) else store.log()
+    if not counts:
+        stored = [store.ledger().agg(F.max("load_id")).first()[0], log.agg(F.max("load_id")).first()[0], 0]
+        counts = {max(i for i in stored if i is not None) + 1: 0}
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(store.ledger_path)
-    published = _latest_publication(spark, replica_dir)[1]
-    if path_exists(spark, table_path(published, "loads")):
-        loads = read_table(spark, published, "loads")
-    else:
-        loads = store.loads().where(~F.col("load_id").isin([i for i in load_ids if i is not None]))
-    missing = [i for i in load_ids if i is not None]
-    if missing:
-        have = {r[0] for r in loads.select("load_id").collect()}
-        counts = {r[0]: r[1] for r in rows.groupBy("load_id").count().collect()}
-        now = dt.datetime.now().replace(microsecond=0)
-        extra = [(i, now, "replica", counts[i], None) for i in missing if i not in have]
-        if extra:
-            loads = loads.unionByName(spark.createDataFrame(extra, LOADS_SCHEMA))
-        # The restored snapshot must be the current one: drop log rows beyond it.
-        loads = loads.where(F.col("load_id") <= max(missing))
-    # The new log may build on the present one, so it is written before that is replaced.
-    checkpoint_root(spark)
-    loads.coalesce(1).checkpoint().write.mode("overwrite").parquet(store.loads_path)
-    return _outcome(spark, "ok", rows.count())
+    kept = log if path_exists(spark, published) else log.where(~F.col("load_id").isin(list(counts)))
+    have = {r[0] for r in kept.select("load_id").collect()}
+    now = dt.datetime.now().replace(microsecond=0)
+    new = [(i, now, "replica", n, None, None) for i, n in counts.items() if i not in have]
+    # The restored snapshot must be the current one: log rows beyond it go.
+    store.replace_log(kept.unionByName(spark.createDataFrame(new, LOG_SCHEMA)).where(F.col("load_id") <= max(counts)))
+    return _outcome(spark, "ok", sum(counts.values()))

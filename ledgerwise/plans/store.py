@@ -11,23 +11,32 @@ plus ``backups/`` (CSV copies of replaced snapshots) and ``quarantine.parquet``
 A refresh is all or nothing without a transaction log: the new rows go to
 their own ``load_id`` partition first, and the load-log row is appended last.
 Readers take the current load from the log, so a partition whose log row is
-missing is invisible, and a retry rewrites that partition (Spark's dynamic
-partition overwrite replaces only it).  One writer at a time is assumed.
+missing is invisible, and a retry rewrites that partition (Spark's overwrite
+replaces only it).
+
+The log names the job that wrote each load, so a job that starts again finds its own
+loads, and never takes another job's for them.  A store opened with ``shared=True``
+expects other writers: they prepare their rows at the same time and take turns to
+write them (see ``plans.turns``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerwise.operators.joins import restrict_to
 from ledgerwise.operators.ordering import number_rows_with_total
 from ledgerwise.plans.ingest import accepted_rows, judge_uploads, latest_per_file_name, quarantine
 from ledgerwise.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, LOADS_SCHEMA
-from ledgerwise.sources.tables import current_load_id, read_table, snapshot, table_path
+from ledgerwise.plans.turns import Turns
+from ledgerwise.sources.tables import current_load_id, current_path, path_exists, read_table, replace_tables, snapshot, table_path
 
 BACKUP_PREFIX = "ledger_backup_"
 SEED_SUFFIX = " (carga inicial)"
@@ -44,20 +53,39 @@ CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+# The load log as stored: its columns and the job that wrote each load.
+LOG_SCHEMA = StructType([*LOADS_SCHEMA.fields, StructField("job", StringType())])
+
+REPLAY_SCHEMA = (
+    "batch_id bigint, outcome string, load_id bigint, row_count bigint, accepted_uploads bigint, rejected_uploads bigint"
+)
+WRITES_SCHEMA = (
+    "batch_id bigint, outcome string, row_count bigint, load_id bigint, first_id bigint, last_id bigint, backup_of bigint"
+)
+
+
+class Batch(NamedTuple):
+    """One batch of workbooks, judged: how many passed, its latest arrival and the passing rows."""
+
+    batch_id: int
+    accepted: int
+    rejected: int
+    arrived: dt.datetime
+    rows: DataFrame
+
+    @property
+    def source(self) -> str:
+        return f"lote_{self.batch_id} ({self.accepted} arquivos)"
 
 
 class LedgerStore:
     """Ledger and load log under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, shared: bool = False, lease: dt.timedelta = dt.timedelta(hours=2)):
+        """``shared``: other writers may write at the same time; each must finish a load within ``lease``."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.turns = Turns(spark, f"{self.root}/turns", lease) if shared else None
 
     # -------------------------------------------------------------- paths and reads
     @property
@@ -66,7 +94,7 @@ class LedgerStore:
 
     @property
     def loads_path(self) -> str:
-        return table_path(self.root, "loads")
+        return current_path(self.spark, self.root, "loads")
 
     @property
     def backup_dir(self) -> str:
@@ -105,6 +133,19 @@ class LedgerStore:
     def loads(self) -> DataFrame:
         return read_table(self.spark, self.root, "loads")
 
+    def log(self) -> DataFrame:
+        """The load log with the job that wrote each load (null for loads that name none)."""
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.loads_path)
+
+    def replace_log(self, log: DataFrame) -> None:
+        """Put a whole new load log in place of the present one, in one step."""
+        replace_tables(self.spark, self.root, {"loads": log.coalesce(1)})
+
+    def load_of(self, job: str | None) -> tuple[int, int] | None:
+        """Load id and row count of the load that ``job`` recorded, if any."""
+        row = self.log().where(F.col("job") == F.lit(job)).first() if job else None
+        return (row["load_id"], row["row_count"]) if row else None
+
     def current_load_id(self) -> int | None:
         return current_load_id(self.loads())
 
@@ -170,34 +211,50 @@ class LedgerStore:
         out.write.mode("overwrite").parquet(f"{self.ledger_path}/load_id={load_id}")
 
     def _append_load(self, load_id: int, now: dt.datetime, source: str | None, row_count: int,
-                     backup_name: str | None) -> None:
-        row = [(load_id, now.replace(microsecond=0), source, row_count, backup_name)]
-        self.spark.createDataFrame(row, LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(self.loads_path)
+                     backup_name: str | None, job: str | None = None) -> None:
+        row = [(load_id, now.replace(microsecond=0), source, row_count, backup_name, job)]
+        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.loads_path)
 
     def _write_quarantine(self, verdicts: DataFrame, batch_id: int) -> None:
         """Replace the batch's rejected uploads, also by none at all."""
         rejected = quarantine(verdicts.where(F.col("batch_id") == F.lit(batch_id))).drop("batch_id")
         rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
 
-    def load_rows(self, rows: DataFrame, now: dt.datetime, source: str | None) -> tuple[int, int, DataFrame]:
+    def _next_load(self, job: str) -> int:
+        """The id of the next load, once it is this job's turn to write it."""
+        while True:
+            load_id = self.next_load_id()
+            if self.turns is None or self.turns.take(load_id, job, lambda: self.next_load_id() != load_id):
+                return load_id
+
+    def _write_load(self, numbered: DataFrame, total: int, now: dt.datetime, source: str | None, job: str | None) -> int:
+        """Write rows numbered from 1 as the next load: back up, write the partition, append the log row last."""
+        writer = job or uuid.uuid4().hex
+        load_id = self._next_load(writer)
+        rows = numbered.withColumn("id", F.col("id") + F.lit(self.max_id()))
+        backup, _ = self.backup_current(now, load_id - 1 or None)
+        self._write_partition(rows, load_id)
+        if "source_row" in rows.columns:
+            rows.select("id", "upload_id", "source_row").write.mode("overwrite").parquet(f"{self.sources_path}/load_id={load_id}")
+        if self.turns is not None and not self.turns.holds(load_id, writer):
+            raise TimeoutError(f"load {load_id} took longer than the lease; it is not recorded")
+        self._append_load(load_id, now, source, total, backup, job)
+        return load_id
+
+    def load_rows(self, rows: DataFrame, now: dt.datetime, source: str | None, job: str | None = None) -> tuple[int, int, DataFrame]:
         """Replace the current snapshot with already validated rows.
 
         Ids continue after the greatest stored id in (upload_id, source_row)
         order; copies of a sheet row (same upload and row) are written once.
-        Steps: number, back up, write the partition, append the log row last.
-        Returns (load_id, row count, written rows).
+        ``job`` names this load for good: if the log has a load of that name, nothing
+        is written.  Returns (load_id, row count, written rows).
         """
-        current = self.current_load_id()
-        load_id = (current or 0) + 1
-        start = self.max_id() + 1
-        numbered, total = number_rows_with_total(rows, [F.col("upload_id"), F.col("source_row")], name="id",
-                                                 start=start, distinct_on=["upload_id", "source_row"])
-        backup, _ = self.backup_current(now, current)
-        self._write_partition(numbered, load_id)
-        numbered.select("id", "upload_id", "source_row").write.mode("overwrite") \
-            .parquet(f"{self.sources_path}/load_id={load_id}")
-        self._append_load(load_id, now, source, total, backup)
-        return load_id, total, snapshot(self.ledger(), load_id).select(*LEDGER_COLUMNS)
+        done = self.load_of(job)
+        if done is None:
+            numbered, total = number_rows_with_total(
+                rows, [F.col("upload_id"), F.col("source_row")], name="id", distinct_on=["upload_id", "source_row"])
+            done = self._write_load(numbered, total, now, source, job), total
+        return *done, snapshot(self.ledger(), done[0]).select(*LEDGER_COLUMNS)
 
     # -------------------------------------------------------------- jobs
     def full_refresh(self, uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: DataFrame,
@@ -263,94 +320,81 @@ class LedgerStore:
         Rows come from the backup file alone and are not judged again; they get new
         ids in the order of their old ones.  The snapshot being replaced is backed up.
         """
-        current = self.current_load_id()
-        load_id = (current or 0) + 1
-        numbered, total = number_rows_with_total(self.read_backup(name), [F.col("id")], name="id", start=self.max_id() + 1)
-        backup, _ = self.backup_current(now, current)
-        self._write_partition(numbered, load_id)
-        self._append_load(load_id, now, source or name, total, backup)
+        numbered, total = number_rows_with_total(self.read_backup(name), [F.col("id")], name="id")
+        load_id = self._write_load(numbered, total, now, source or name, None)
         return snapshot(self.ledger(), load_id).select(*LEDGER_COLUMNS)
 
-    # -------------------------------------------------------------- replay
-    PROGRESS_SCHEMA = (
-        "batch_id bigint, outcome string, load_id bigint, row_count bigint, "
-        "accepted_uploads bigint, rejected_uploads bigint, state string"
-    )
+    # -------------------------------------------------------------- many batches
+    def judged_batches(self, uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: DataFrame,
+                       staging_dir: str) -> list[Batch]:
+        """All batches in ascending order, judged together in one pass over the sheet rows.
 
-    @property
-    def progress_path(self) -> str:
-        return table_path(self.root, "replay_progress")
-
-    def _progress(self) -> dict[int, dict]:
-        """Latest progress row of each batch (one small row per batch)."""
-        if not path_exists(self.spark, self.progress_path):
-            return {}
-        rows = self.spark.read.schema(self.PROGRESS_SCHEMA).parquet(self.progress_path).collect()
-        latest: dict[int, dict] = {}
-        order = {"pending": 0, "done": 1}
-        for r in rows:
-            d = r.asDict()
-            prev = latest.get(d["batch_id"])
-            if prev is None or order[d["state"]] >= order[prev["state"]]:
-                latest[d["batch_id"]] = d
-        return latest
-
-    def _record(self, **row) -> None:
-        self.spark.createDataFrame([row], self.PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(self.progress_path)
-
-    def replay_batches(self, uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: DataFrame,
-                       staging_dir: str) -> DataFrame:
+        The cleaned rows of passing uploads are written once to a new folder in
+        ``staging_dir``, partitioned by batch, so each load reads only its own.
+        Rejected uploads go to the quarantine table.
+        """
+        verdicts = judge_uploads(latest_per_file_name(uploads), sheet_headers, sheet_rows)
+        counts = verdicts.groupBy("batch_id").agg(
+            F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")).collect()
+        arrived = {r[0]: r[1] for r in uploads.groupBy("batch_id").agg(F.max("received_at")).collect()}
+        for row in counts:
+            self._write_quarantine(verdicts, row["batch_id"])
+        path = f"{staging_dir.rstrip('/')}/accepted-rows-{uuid.uuid4().hex}"
+        batch_of = verdicts.where("accepted").select("upload_id", "batch_id")
+        rows = accepted_rows(verdicts, sheet_rows, remove_copies=False).join(batch_of, "upload_id")
+        rows.write.partitionBy("batch_id").parquet(path)
+        staged = self.spark.read.schema(rows.schema).parquet(path)
+        return [
+            Batch(r["batch_id"], r["accepted"], r["rejected"], arrived[r["batch_id"]],
+                  staged.where(F.col("batch_id") == F.lit(r["batch_id"])).drop("batch_id"))
+            for r in sorted(counts, key=lambda r: r["batch_id"])]
+
+    def replay_batches(self, uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: DataFrame, staging_dir: str,
+                       job: str = "replay", stop_after: int | None = None) -> DataFrame:
         """Load every batch in ascending order as successive full refreshes.
 
-        Each batch's clock is its latest arrival.  Every upload is judged once
-        for all batches (one pass over the sheet rows); the cleaned rows of the
-        accepted uploads are written once to ``staging_dir`` partitioned by
-        batch, and each load reads only its partition.
-
-        Progress is recorded per batch: a 'pending' row naming the planned load
-        id before the load, a 'done' row after it.  A restarted run skips done
-        batches, and treats a pending batch whose planned load is in the load
-        log as done, so no batch is loaded twice.
+        Each batch's clock is its latest arrival.  Every load is recorded under ``job``
+        and its batch, so a run that stopped anywhere is continued by running it again
+        with the same arguments: batches that it recorded are not loaded again.
+        ``stop_after`` ends the run after that many batches of the replay; the result
+        has one row per batch done so far.
         """
-        candidates = latest_per_file_name(uploads)
-        verdicts = judge_uploads(candidates, sheet_headers, sheet_rows)
-        per_batch = {
-            r["batch_id"]: (r["accepted"], r["rejected"])
-            for r in verdicts.groupBy("batch_id").agg(
-                F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
-            ).collect()
-        }
-        clocks = {r[0]: r[1] for r in uploads.groupBy("batch_id").agg(F.max("received_at")).collect()}
-        for batch_id in per_batch:
-            self._write_quarantine(verdicts, batch_id)
-        staged_path = f"{staging_dir.rstrip('/')}/accepted_rows"
-        batch_of = verdicts.where("accepted").select("upload_id", "batch_id")
-        staged = accepted_rows(verdicts, sheet_rows, remove_copies=False).join(batch_of, "upload_id")
-        staged.write.mode("errorifexists").partitionBy("batch_id").parquet(staged_path)
-
-        progress = self._progress()
-        recorded = {r[0]: r[1] for r in self.loads().select("load_id", "row_count").collect()}
-        for batch_id in sorted(per_batch):
-            accepted, rejected = per_batch[batch_id]
-            done = progress.get(batch_id)
-            if done and done["state"] == "done":
-                continue
-            if done and done["state"] == "pending" and done["load_id"] in recorded:
-                self._record(**{**done, "row_count": recorded[done["load_id"]], "state": "done"})
-                continue
-            common = dict(batch_id=batch_id, accepted_uploads=accepted, rejected_uploads=rejected)
-            if accepted == 0:
-                self._record(**common, outcome="rejected", load_id=None, row_count=None, state="done")
-                continue
-            planned = self.next_load_id()
-            self._record(**common, outcome="loaded", load_id=planned, row_count=None, state="pending")
-            rows = self.spark.read.schema(staged.schema).parquet(staged_path).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
-            load_id, total, _ = self.load_rows(rows, clocks[batch_id], f"lote_{batch_id} ({accepted} arquivos)")
-            recorded[load_id] = total
-            self._record(**common, outcome="loaded", load_id=load_id, row_count=total, state="done")
-
-        final = [
-            {k: v for k, v in d.items() if k != "state"} for b, d in sorted(self._progress().items()) if b in per_batch
-        ]
-        schema = "batch_id bigint, outcome string, load_id bigint, row_count bigint, accepted_uploads bigint, rejected_uploads bigint"
-        return self.spark.createDataFrame(final, schema)
+        done = []
+        for batch in self.judged_batches(uploads, sheet_headers, sheet_rows, staging_dir)[:stop_after]:
+            load_id = total = None
+            if batch.accepted:
+                load_id, total, _ = self.load_rows(batch.rows, batch.arrived, batch.source, f"{job}/{batch.batch_id}")
+            outcome = "loaded" if batch.accepted else "rejected"
+            done.append((batch.batch_id, outcome, load_id, total, batch.accepted, batch.rejected))
+        return self.spark.createDataFrame(done, REPLAY_SCHEMA)
+
+    def refresh_at_once(self, uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: DataFrame, staging_dir: str,
+                        writers: int = 4, job: str | None = None) -> DataFrame:
+        """Load every batch once, by several writers at the same time.
+
+        The writers share nothing but the stored tables: each opens the store for
+        itself, sorts and numbers its rows, and waits for its turn to write them.
+        Every batch becomes a whole load, as if all had been loaded one by one in some
+        order.  One row per batch: its load, the range of its ids and the load that was
+        backed up before it.
+        """
+        job = job or f"refresh-{uuid.uuid4().hex}"
+        batches = self.judged_batches(uploads, sheet_headers, sheet_rows, staging_dir)
+
+        def write(share: list[Batch]) -> None:
+            store = LedgerStore(self.spark, self.root, shared=True)
+            for batch in share:
+                store.load_rows(batch.rows, batch.arrived, batch.source, f"{job}/{batch.batch_id}")
+
+        passed = [batch for batch in batches if batch.accepted]
+        with ThreadPoolExecutor(max(writers, 1)) as pool:
+            list(pool.map(write, [passed[i::writers] for i in range(writers)]))
+
+        ids = self.ledger().groupBy("load_id").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        batch_id = F.substring_index("job", "/", -1).cast("bigint").alias("batch_id")
+        loads = self.log().where(F.col("job").startswith(f"{job}/")).select(
+            batch_id, "row_count", "load_id", F.regexp_extract("backup_name", r"_(\d+)\.csv$", 1).try_cast("bigint").alias("backup_of"))
+        outcomes = self.spark.createDataFrame(
+            [(batch.batch_id, "loaded" if batch.accepted else "rejected") for batch in batches], "batch_id bigint, outcome string")
+        return outcomes.join(loads, "batch_id", "left").join(F.broadcast(ids), "load_id", "left").select(
+            "batch_id", "outcome", "row_count", "load_id", "first_id", "last_id", "backup_of")

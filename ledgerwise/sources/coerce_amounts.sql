@@ -31,6 +31,6 @@ f AS (
     cells[p_term] AS c_term, kinds[p_term] AS k_term,
     cells[p_status] AS c_status, kinds[p_status] AS k_status
   FROM rws JOIN lay ON lay.upload_id = rws.upload_id AND lay.sheet = rws.sheet
-  WHERE p_debt_amount IS NOT NULL AND p_paid_amount IS NOT NULL AND p_remaining_amount IS NOT NULL
+  WHERE n_debt_amount > 0 AND n_paid_amount > 0 AND n_remaining_amount > 0
 )
 SELECT upload_id, sheet, source_row, CAST(CASE WHEN (NOT (c_debt_amount IS NULL OR coalesce(k_debt_amount = 'e', false) OR coalesce(k_debt_amount = 's' AND c_debt_amount IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'), false)) AND regexp_full_match(regexp_replace(c_debt_amount, '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')) THEN coalesce(TRY_CAST(round(TRY_CAST(regexp_replace(c_debt_amount, '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g') AS DECIMAL(38,20)), 6) AS DECIMAL(18,6)), 0) ELSE 0 END AS DECIMAL(18,6)) AS debt_amount, CAST(CASE WHEN (NOT (c_paid_amount IS NULL OR coalesce(k_paid_amount = 'e', false) OR coalesce(k_paid_amount = 's' AND c_paid_amount IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'), false)) AND regexp_full_match(regexp_replace(c_paid_amount, '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')) THEN coalesce(TRY_CAST(round(TRY_CAST(regexp_replace(c_paid_amount, '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g') AS DECIMAL(38,20)), 6) AS DECIMAL(18,6)), 0) ELSE 0 END AS DECIMAL(18,6)) AS paid_amount, CAST(CASE WHEN (NOT (c_remaining_amount IS NULL OR coalesce(k_remaining_amount = 'e', false) OR coalesce(k_remaining_amount = 's' AND c_remaining_amount IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'), false)) AND regexp_full_match(regexp_replace(c_remaining_amount, '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')) THEN coalesce(TRY_CAST(round(TRY_CAST(regexp_replace(c_remaining_amount, '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g') AS DECIMAL(38,20)), 6) AS DECIMAL(18,6)), 0) ELSE 0 END AS DECIMAL(18,6)) AS remaining_amount FROM f

@@ -121,7 +121,9 @@ def normalize_status_rows(sheet_headers: DataFrame, sheet_rows: DataFrame) -> Da
 
 
 def coerce_amount_rows(sheet_headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    rows = with_layout(sheet_rows, sheet_layout(sheet_headers), *AMOUNT_FIELDS)
+    """The amounts of every sheet that has all amount headers; a repeated header counts as an empty cell."""
+    layout = sheet_layout(sheet_headers).where(" AND ".join(f"n_{f} > 0" for f in AMOUNT_FIELDS))
+    rows = with_layout(sheet_rows, layout)
     return distinct_rows(rows.select(
         *ROW_KEY, *[coerce_amount(field_cell(f), field_kind(f)).alias(f) for f in AMOUNT_FIELDS]))
 

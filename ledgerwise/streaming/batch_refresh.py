@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from ledgerwise.operators.joins import restrict_to
 from ledgerwise.plans.ingest import judge_uploads, latest_per_file_name, quarantine
-from ledgerwise.plans.store import LedgerStore, path_exists
+from ledgerwise.plans.store import LedgerStore
 from ledgerwise.schema import UPLOADS_SCHEMA
-from ledgerwise.sources.tables import read_table, table_path
+from ledgerwise.sources.tables import path_exists, read_table, table_path
 
 LOADED_SCHEMA = "batch_id bigint, upload_id bigint, epoch bigint"
 
