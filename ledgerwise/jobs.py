@@ -26,7 +26,7 @@ from ledgerwise.functions import (
     term_note,
 )
 from ledgerwise.operators import compare, constraints, filters, kpis, ordering
-from ledgerwise.plans import imports, ingest, reports
+from ledgerwise.plans import imports, ingest, reports, upkeep
 from ledgerwise.session import work_dir
 from ledgerwise.sources import sheets, workbooks
 from ledgerwise.sources.tables import (
@@ -147,6 +147,11 @@ def upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def amounts_lost_on_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amounts typed as Brazilian text in accepted workbooks, which the import reads as 0."""
+    return ingest.amounts_lost_on_import(*(_t(spark, tables_dir, t) for t in ("uploads", "sheet_headers", "sheet_rows")))
+
+
 def assign_surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense ids for every accepted sheet row, after the greatest stored id, in
     (upload_id, source_row) order.  Copies of a sheet row are dropped inside the
@@ -303,9 +308,7 @@ def printed_report_rows(spark: SparkSession, tables_dir: str, option: str = "all
                         out_root: str | None = None, now: dt.datetime | None = None) -> DataFrame:
     """Write the printable report (rows and summary) and return its rows."""
     out_root = out_root or work_dir(spark, "exports")
-    cur = _searched(spark, tables_dir, q)
-    reports.export_documents(cur, out_root, option, q, now)
-    return reports.printed_report_rows(cur, option, q)
+    return reports.write_documents(_searched(spark, tables_dir, q), out_root, option, q, now)[1]
 
 
 def report_summary(spark: SparkSession, tables_dir: str, option: str = "all", q: str = "",
@@ -349,6 +352,18 @@ def client_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.client_spellings(read_current(spark, tables_dir))
 
 
+def client_statements(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one statement of debts per client of the current ledger (by default to a new folder in the
+    checkpoint root) and return all their lines."""
+    return reports.client_statements(read_current(spark, tables_dir), out_dir or work_dir(spark, "statements"))
+
+
+def repair_stored_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a copy of the stored ledger that meets the table's rules; what was left out is kept beside it."""
+    ledger, loads = _t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "loads")
+    return upkeep.repair_ledger(ledger, loads, out_dir or work_dir(spark, "repair"))
+
+
 # ---------------------------------------------------------------- raw workbooks
 
 def decode_workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,13 @@ def snapshot_content_equal(current: DataFrame, replica: DataFrame) -> DataFrame:
     )
 
 
+def one_sided_rows(left: DataFrame, right: DataFrame) -> tuple[int, int]:
+    """How many rows, copies counted, each of two tables with the same columns has and the other lacks."""
+    counts = _side_counts(left, right, left.columns, "left", "right")
+    extra = lambda a, b: F.coalesce(F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0))), F.lit(0))
+    return tuple(counts.agg(extra("left", "right"), extra("right", "left")).first())
+
+
 def snapshots_equal(current: DataFrame, replica: DataFrame) -> bool:
     return bool(snapshot_content_equal(current, replica).first()["equal"])
 

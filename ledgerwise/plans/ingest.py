@@ -19,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.functions.cleaning import OUTER_WHITESPACE, coerce_amount, strip_ws
 from ledgerwise.operators.joins import broadcast_if_small
-from ledgerwise.schema import DATA_SHEET, REQUIRED_NAMES
+from ledgerwise.schema import AMOUNT_FIELDS, AMOUNT_TYPE, DATA_SHEET, REQUIRED_HEADERS, REQUIRED_NAMES
 from ledgerwise.sources.sheets import (
     FIELDS,
     clean_fields,
@@ -139,16 +140,20 @@ def judge_uploads(uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: Data
     return v.checkpoint(eager=True)
 
 
+def accepted_cells(verdicts: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Raw cells and kinds of the required fields in every kept row of accepted uploads, copies included."""
+    keep = verdicts.where("accepted").select("upload_id", "last_row", *[f"pos_{f}" for f in FIELDS])
+    rows = _data_rows(sheet_rows).join(broadcast_if_small(keep, written=True), "upload_id", "inner").where(F.col("source_row") <= F.col("last_row"))
+    return rows.select("upload_id", "source_row", *extracted_fields(rows))
+
+
 def accepted_rows(verdicts: DataFrame, sheet_rows: DataFrame, remove_copies: bool = True) -> DataFrame:
     """Cleaned kept rows of accepted uploads.
 
     Copies of a sheet row are removed unless ``remove_copies`` is False, for
     callers that sort by (upload_id, source_row) anyway and drop them there.
     """
-    keep = verdicts.where("accepted").select("upload_id", "last_row", *[f"pos_{f}" for f in FIELDS])
-    rows = _data_rows(sheet_rows).join(broadcast_if_small(keep, written=True), "upload_id", "inner").where(F.col("source_row") <= F.col("last_row"))
-    rows = rows.select("upload_id", "source_row", *extracted_fields(rows))
-    rows = rows.select("upload_id", "source_row", *clean_fields())
+    rows = accepted_cells(verdicts, sheet_rows).select("upload_id", "source_row", *clean_fields())
     return rows.dropDuplicates(["upload_id", "source_row"]) if remove_copies else rows
 
 
@@ -177,3 +182,26 @@ def latest_per_file_name(uploads: DataFrame) -> DataFrame:
         F.max_by("upload_id", F.struct("received_at", "upload_id")).alias("upload_id")
     )
     return uploads.join(pick.select("upload_id"), "upload_id", "left_semi")
+
+
+# An amount as written in Brazil: 'R$' and a minus sign at will, digits plain or in groups of three, cents after a comma.
+_BLANK = f"[{OUTER_WHITESPACE}]*"
+BRAZILIAN_AMOUNT = rf"^(?:R\$)?{_BLANK}(-?(?:[0-9]{{1,12}}|[0-9]{{1,3}}(?:\.[0-9]{{3}}){{1,3}})(?:,[0-9]{{1,2}})?)$"
+
+
+def amounts_lost_on_import(uploads: DataFrame, sheet_headers: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Amount cells of accepted uploads that count as 0 although their text shows another amount.
+
+    One row per cell: ``upload_id, source_row, field`` (its header), the text and the
+    amount that it means.
+    """
+    raw = accepted_cells(judge_uploads(uploads, sheet_headers, sheet_rows), sheet_rows)
+    header_of = {field: name for name, field in REQUIRED_HEADERS}
+    cells = raw.select("upload_id", "source_row", F.inline(F.array(*[
+        F.struct(F.lit(header_of[f]).alias("field"), F.col(f"c_{f}").alias("cell"), F.col(f"k_{f}").alias("kind"))
+        for f in AMOUNT_FIELDS])))
+    shown = F.regexp_extract(strip_ws(F.col("cell")), BRAZILIAN_AMOUNT, 1)
+    meant = F.translate(shown, ",.", ".").try_cast(AMOUNT_TYPE).alias("meant_amount")
+    lost = cells.where(~F.coalesce(F.col("kind") == "e", F.lit(False)) & (coerce_amount(F.col("cell"), F.col("kind")) == 0))
+    return lost.select("upload_id", "source_row", "field", "cell", meant).where("meant_amount <> 0").dropDuplicates(
+        ["upload_id", "source_row", "field"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions import (
@@ -24,6 +24,7 @@ from ledgerwise.functions import (
 )
 from ledgerwise.operators import kpis
 from ledgerwise.operators.filters import filter_combined
+from ledgerwise.operators.joins import broadcast_if_small
 from ledgerwise.operators.ordering import number_rows, report_order_columns
 from ledgerwise.schema import LEDGER_COLUMNS
 
@@ -51,10 +52,9 @@ def detail_report(snapshot: DataFrame, option: str = "all", q: str | None = None
     )
 
 
-def export_spreadsheet(snapshot: DataFrame, option: str = "all", q: str | None = None) -> DataFrame:
-    """Spreadsheet export rows: plain names, numeric amounts, term text, upper-case status."""
-    r = ordered_rows(snapshot, option, q)
-    return r.select(
+def spreadsheet_columns(ordered: DataFrame) -> DataFrame:
+    """Spreadsheet rows: plain names, numeric amounts, term text, upper-case status."""
+    return ordered.select(
         "position",
         F.col("client_name").alias("client"),
         "debt_amount", "paid_amount", "remaining_amount",
@@ -63,39 +63,53 @@ def export_spreadsheet(snapshot: DataFrame, option: str = "all", q: str | None =
     )
 
 
-def printed_report_rows(snapshot: DataFrame, option: str = "all", q: str | None = None) -> DataFrame:
-    """Printable report rows: plain names, money and dates formatted, title-case status."""
-    r = ordered_rows(snapshot, option, q)
-    return r.select(
-        "position",
-        F.col("client_name").alias("client"),
+def printed_texts() -> list[Column]:
+    """Money, term and status of a debt as the printable report shows them."""
+    return [
         format_brl(F.col("debt_amount")).alias("debt_text"),
         format_brl(F.col("paid_amount")).alias("paid_text"),
         format_brl(F.col("remaining_amount")).alias("remaining_text"),
         format_term(F.col("term")).alias("term_text"),
         status_label(F.col("status"), "title").alias("status_text"),
-    )
+    ]
+
+
+def printed_columns(ordered: DataFrame) -> DataFrame:
+    """Printable rows: plain names, money and dates formatted, title-case status."""
+    return ordered.select("position", F.col("client_name").alias("client"), *printed_texts())
+
+
+def export_spreadsheet(snapshot: DataFrame, option: str = "all", q: str | None = None) -> DataFrame:
+    return spreadsheet_columns(ordered_rows(snapshot, option, q))
+
+
+def printed_report_rows(snapshot: DataFrame, option: str = "all", q: str | None = None) -> DataFrame:
+    return printed_columns(ordered_rows(snapshot, option, q))
 
 
 def report_summary(snapshot: DataFrame, option: str = "all", q: str | None = None,
                    now: dt.datetime | None = None) -> DataFrame:
     """The formatted heading of the report, from the dashboard KPIs and the run time."""
+    return kpis.dashboard_kpis(snapshot, option, q).select(*summary_texts(now))
+
+
+def summary_texts(now: dt.datetime | None = None) -> list[Column]:
+    """The figures of ``dashboard_kpis`` as the heading of a report shows them."""
     now = now or dt.datetime.now()
-    k = kpis.dashboard_kpis(snapshot, option, q)
     def share(c: str):
         return F.when(F.col("total_count") > 0, format_percent(F.col(c), 0))
 
-    return k.select(
+    return [
         format_brl(F.col("total_debt")).alias("total_debt_text"),
         format_brl(F.col("total_paid")).alias("total_paid_text"),
         format_brl(F.col("total_remaining")).alias("total_remaining_text"),
-        "total_count", "settled_count", "active_count",
+        *[F.col(c) for c in ("total_count", "settled_count", "active_count")],
         format_percent(F.col("pct_paid"), 1).alias("pct_paid_text"),
         share("settled_share").alias("settled_share_text"),
         share("active_share").alias("active_share_text"),
         # Formatted here from the wall-clock value, so no session time zone applies.
         F.lit(now.strftime("%d/%m/%Y às %H:%M")).alias("generated_at"),
-    )
+    ]
 
 
 def export_name(now: dt.datetime) -> str:
@@ -126,22 +140,25 @@ def write_export(snapshot: DataFrame, out_root: str, option: str = "all", q: str
     return path, rows
 
 
-def export_documents(snapshot: DataFrame, out_root: str, option: str = "all", q: str | None = None,
-                     now: dt.datetime | None = None) -> DataFrame:
-    """Write the two documents of an export and describe them.
+def write_documents(snapshot: DataFrame, out_root: str, option: str = "all", q: str | None = None,
+                    now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the two documents of an export; return their description and the printed rows.
 
     * the spreadsheet dataset (Parquet, amounts numeric), and
     * the printable report: a folder with ``summary`` (one row) and ``rows``
       (the printed rows in order), both plain UTF-8 CSV with a header.
 
-    Returns one row per written part: document, path, rows.
+    The rows are sorted once for both.  The description has one row per written part:
+    document, path, rows.
     """
     spark = snapshot.sparkSession
     now = now or dt.datetime.now()
     base = out_root.rstrip("/")
-    sheet_path, sheet_rows = write_export(snapshot, base, option, q, now)
+    ordered = ordered_rows(snapshot, option, q)
+    sheet_path = f"{base}/{export_name(now)}"
+    write_ordered(spreadsheet_columns(ordered), sheet_path)
     printed_path = f"{base}/relatorio_{now.strftime('%Y%m%d_%H%M')}"
-    printed = printed_report_rows(snapshot, option, q)
+    printed = printed_columns(ordered)
     write_ordered(printed, f"{printed_path}/rows", fmt="csv")
     summary = report_summary(snapshot, option, q, now)
     summary.coalesce(1).write.mode("errorifexists").options(header=True, escape='"').csv(f"{printed_path}/summary")
@@ -150,4 +167,39 @@ def export_documents(snapshot: DataFrame, out_root: str, option: str = "all", q:
         ("report_rows", f"{printed_path}/rows", spark.read.options(header=True, multiLine=True, escape='"').csv(f"{printed_path}/rows").count()),
         ("report_summary", f"{printed_path}/summary", 1),
     ]
-    return spark.createDataFrame(counts, "document string, path string, rows bigint")
+    return spark.createDataFrame(counts, "document string, path string, rows bigint"), printed
+
+
+def export_documents(snapshot: DataFrame, out_root: str, option: str = "all", q: str | None = None,
+                     now: dt.datetime | None = None) -> DataFrame:
+    return write_documents(snapshot, out_root, option, q, now)[0]
+
+
+def client_statements(snapshot: DataFrame, path: str, now: dt.datetime | None = None) -> DataFrame:
+    """Write a statement of debts for every client, and return its lines.
+
+    Clients are told apart by ``kpis.client_key``; rows without a name get no statement.
+    Each client's document is the folder ``document=<hash of the key>`` under ``path``,
+    so any name will do.  It holds plain text: the client's own summary, then one line
+    per debt in report order.  All debts are sorted once by client and report order,
+    with ranges that split a client with very many debts over several tasks; such a
+    document has several part files in order.
+    """
+    named = snapshot.withColumn("client_key", kpis.client_key("client_name")).where("client_key <> ''")
+    ordered = number_rows(named, [F.col("client_key"), *report_order_columns()])
+    clients = broadcast_if_small(ordered.groupBy("client_key").agg(F.min("position").alias("first"), *kpis.kpi_aggregates()))
+    lines = ordered.join(clients.select("client_key", "first"), "client_key").select(
+        "client_key", (F.col("position") - F.col("first") + 1).alias("line"), "client_name", *printed_texts())
+
+    summary = clients.select("client_key", *kpis.AGGREGATE_COLUMNS, *kpis.derived_columns()).select("client_key", *summary_texts(now))
+    head = [F.concat(F.lit(f"{label}: "), F.col(column).cast("string")) for label, column in [
+        ("Cliente", "client_key"), ("Gerado em", "generated_at"), ("Valor total", "total_debt_text"), ("Valor pago", "total_paid_text"),
+        ("Valor restante", "total_remaining_text"), ("Percentual pago", "pct_paid_text"), ("Dívidas", "total_count"),
+        ("Quitadas", "settled_count"), ("Ativas", "active_count")]]
+    debt = ["line", "client_name", "debt_text", "paid_text", "remaining_text", "term_text", "status_text"]
+    document = F.sha2("client_key", 256).alias("document")
+    written = summary.select(document, F.lit(0).cast("bigint").alias("line"), F.concat_ws("\n", *head).alias("value")).unionByName(
+        lines.select(document, "line", F.concat_ws(" | ", *debt).alias("value")))
+    written.repartitionByRange("document", "line").sortWithinPartitions("document", "line").select("document", "value") \
+        .write.partitionBy("document").text(path)
+    return lines

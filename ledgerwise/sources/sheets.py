@@ -10,7 +10,7 @@ shuffles (with skew splitting) beyond that.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions import (
@@ -170,6 +170,21 @@ def blank_rows(sheet_rows: DataFrame) -> DataFrame:
     return out.select(*ROW_KEY, F.when(trailing, "trailing").otherwise("interior").alias("placement"))
 
 
+def with_left_out_rows(sheet_rows: DataFrame) -> DataFrame:
+    """``sheet_rows`` plus a blank row for every row number missing before a non-blank row.
+
+    Spreadsheet files usually leave blank rows out.  A sheet has at most 1,048,576 rows,
+    which bounds the window over one sheet; rows after the last non-blank one stay out.
+    """
+    filled = sheet_rows.where(~is_blank()).select(*SHEET_KEY, "source_row").distinct()
+    before = F.lag("source_row", 1, 1).over(Window.partitionBy(*SHEET_KEY).orderBy("source_row"))
+    gaps = filled.withColumn("before", before).where("source_row > before + 1").select(
+        *SHEET_KEY, F.explode(F.sequence(F.col("before") + 1, F.col("source_row") - 1)).alias("source_row"))
+    blank = F.array().cast("array<string>")
+    left_out = gaps.join(sheet_rows.select(*ROW_KEY), ROW_KEY, "left_anti").select("*", blank.alias("cells"), blank.alias("kinds"))
+    return sheet_rows.unionByName(left_out)
+
+
 def extracted_fields(rows: DataFrame) -> list[Column]:
     """Raw cell and kind of each field as columns ``c_<field>`` / ``k_<field>``."""
     cols = []
@@ -223,5 +238,5 @@ __all__ = [
     "sheet_layout", "missing_required_columns", "duplicate_required_headers", "rename_and_prune",
     "normalize_status_rows", "coerce_amount_rows", "serialize_term_rows", "null_like_cells",
     "blank_rows", "sheet_ends", "row_violations", "extracted_fields", "row_rule_flags", "clean_fields",
-    "with_layout", "is_blank",
+    "with_layout", "is_blank", "with_left_out_rows",
 ]
