@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.operators.joins import broadcast_if_small
+from ledgerwise.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -60,21 +61,23 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     Null and blank texts and null ids hold nothing and are held by nothing; rows
     that repeat an id count as one text.
     """
-    sketches = broadcast_if_small(item_sketches(items), BENCHMARK_MAX_SHINGLES)
-    known = broadcast_if_small(sketches.select("shingle").distinct(), BENCHMARK_MAX_SHINGLES)
-    hits = _with_shingles(docs.where("doc_id IS NOT NULL"), "doc_id").join(known, "shingle").distinct().checkpoint()
-    candidates = (
-        hits.join(sketches.where("sketched"), "shingle").groupBy("doc_id", "item_id")
-        .agg(F.count("*").alias("found"), F.first("sketch_size").alias("sketch_size"))
-        .where(F.col("found") >= F.col("sketch_size") * SKETCH_SHARE).select("doc_id", "item_id")
-    )
+    checkpoint_root(docs.sparkSession)
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    shingles = item_sketches(items).checkpoint()
+    sketches = broadcast_if_small(shingles.where("sketched").select("item_id", "shingle", "sketch_size"), BENCHMARK_MAX_SHINGLES)
+    candidates = broadcast_if_small(
+        _with_shingles(docs, "doc_id").join(sketches, "shingle").groupBy("doc_id", "item_id", "sketch_size")
+        .agg(F.countDistinct("shingle").alias("found")).where(F.col("found") >= F.col("sketch_size") * SKETCH_SHARE)
+        .select("doc_id", "item_id"))
+    # Only candidates' texts are read again, and each is compared with its own items alone.
+    own = _with_shingles(docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id").distinct()
+    wanted = broadcast_if_small(shingles.select("item_id", "shingle", "n_shingles"), BENCHMARK_MAX_SHINGLES, written=True)
     return (
-        hits.join(sketches.select("item_id", "shingle", "n_shingles"), "shingle")
-        .join(candidates, ["doc_id", "item_id"], "left_semi").groupBy("doc_id", "item_id")
+        own.join(candidates, "doc_id").join(wanted, ["item_id", "shingle"]).groupBy("doc_id", "item_id")
         .agg((F.count("*") / F.first("n_shingles")).alias("containment")).where(F.col("containment") >= CONTAINMENT)
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs``, all columns, without the documents that hold a benchmark item."""
-    return docs.join(contained_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(contained_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(*[f"`{name}`" for name in docs.columns])
