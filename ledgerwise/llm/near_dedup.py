@@ -117,14 +117,16 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds to every text its sketch: one byte of each of many registers."""
+    """Adds to every text its buckets and its sketch: one byte of each of many registers."""
     for batch in batches:
         for part in slices(batch):
             doc, shingle, weight = shingles(part["text"], SHINGLE_WORDS)
             sketch = (prob_min_hash(doc, shingle, weight, part.num_rows, SKETCH_REGISTERS) & np.uint64(255)).astype(np.uint8)
             column = pa.FixedSizeBinaryArray.from_buffers(
                 pa.binary(SKETCH_REGISTERS), part.num_rows, [None, pa.py_buffer(sketch.tobytes())])
-            yield pa.record_batch([part["node"], part["text"], column.cast(pa.binary())], ["node", "text", "sketch"])
+            keys = band_keys(doc, shingle, weight, part.num_rows)
+            bands = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel()))
+            yield pa.record_batch([part["node"], part["text"], column.cast(pa.binary()), bands], ["node", "text", "sketch", "bands"])
 
 
 def _links_between_classes(key: tuple, texts: pa.Table) -> pa.Table:
@@ -161,7 +163,7 @@ def _links_between_classes(key: tuple, texts: pa.Table) -> pa.Table:
 def _remaining_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """``a, b``: links between texts of one bucket whose classes still differ.
 
-    ``members`` has key, node, component, bands and cost, ``texts`` node and text.  The texts
+    ``members`` has key, node, component and cost, ``texts`` node and text.  The texts
     of a bucket are dealt into blocks of bounded size.  Blocks of its largest class are
     compared with those of the other classes only, so one huge class costs no more
     than its size times the number of strangers in its bucket.
@@ -180,11 +182,11 @@ def _remaining_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     own = F.when(in_main, F.col("others") + deal(F.col("mains"))).otherwise(deal(F.col("others")))
     dealt = members.join(buckets, "key").withColumn("own", own).checkpoint()
     sketched = texts.join(dealt.select("node").distinct(), "node", "left_semi").mapInArrow(
-        _sketches, StructType([*texts.schema, StructField("sketch", BinaryType())]))
+        _sketches, StructType([*texts.schema, StructField("sketch", BinaryType()), StructField("bands", ArrayType(LongType()))]))
     blocks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") + F.col("mains") - 1)))
     blocks = blocks.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).where("low < others")
     return (
-        blocks.select("key", "low", "high", "own", F.col("component.digest").alias("component"), "bands", "node").join(sketched, "node")
+        blocks.select("key", "low", "high", "own", F.col("component.digest").alias("component"), "node").join(sketched, "node")
         .groupBy("key", "low", "high").applyInArrow(_links_between_classes, _links_schema(texts))
     )
 
@@ -205,7 +207,7 @@ def _text_classes(docs: DataFrame) -> DataFrame:
     copies = with_words.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
     # A node is one text.  Nodes sort by their smallest doc_id, so the smallest of a class has the class id.
     node = F.struct("doc_id", "digest").alias("node")
-    buckets = copies.select(node, "bands", F.explode("bands").alias("key"))
+    buckets = copies.select(node, F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = buckets.join(shared, "key").checkpoint()
     texts = docs.select(node, "text").join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
@@ -222,7 +224,7 @@ def _text_classes(docs: DataFrame) -> DataFrame:
     # Links found from here on join whole classes, each taken as its leading node.
     costs = texts.select("node", (F.octet_length("text") + TEXT_COST).alias("cost"))
     found = _remaining_links(members.join(costs, "node").join(class_of, "node", "left").select(
-        "key", "node", "bands", "cost", F.coalesce("component", "node").alias("component")), texts)
+        "key", "node", "cost", F.coalesce("component", "node").alias("component")), texts)
     for side in ("a", "b"):
         found = found.join(class_of.withColumnRenamed("node", side), side, "left").withColumn(
             side, F.coalesce("component", side)).drop("component")

@@ -214,8 +214,8 @@ def test_remaining_classes_of_a_bucket_are_all_compared(spark, monkeypatch, bloc
     node = lambda i: (i, f"digest{i}")
     nodes = "struct<doc_id: bigint, digest: string>"
     members = spark.createDataFrame(
-        [(shared, node(i), node(0 if i < 12 else i), [int(k) for k in bands[i]], len(t) + near_dedup.TEXT_COST) for i, t in texts],
-        f"key bigint, node {nodes}, component {nodes}, bands array<bigint>, cost int")
+        [(shared, node(i), node(0 if i < 12 else i), len(t) + near_dedup.TEXT_COST) for i, t in texts],
+        f"key bigint, node {nodes}, component {nodes}, cost int")
     frame = spark.createDataFrame([(node(i), t) for i, t in texts], f"node {nodes}, text string")
     found = near_dedup._remaining_links(members, frame).collect()
     assert [sorted((r["a"]["doc_id"], r["b"]["doc_id"])) for r in found] == [[23, 40]]
