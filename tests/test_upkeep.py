@@ -60,12 +60,12 @@ def test_repair_keeps_each_good_debt_once(spark, scratch):
 
 def test_migration_keeps_every_text(spark, scratch):
     """A backup with a byte-order mark, doubled quotes, line breaks and empty fields."""
-    (tmp := f"{scratch}/old.csv")
-    with open(tmp, "w", encoding="utf-8-sig", newline="") as file:
+    backup = f"{scratch}/old.csv"
+    with open(backup, "w", encoding="utf-8-sig", newline="") as file:
         file.write("id,nome_cliente,valor_divida,valor_pago,valor_restante,termino_divida,quitado,carga_id\n"
                    '7,"  a ""b"", c\nd ",1.500000,0.000000,1.500000,,NAO,1\n7,NA,2,0,2,null,SIM,1\n8,,1,0,1,x,SIM,2\n9,gone,1,0,1,x,SIM,5\n')
     store = LedgerStore(spark, f"{scratch}/store")
-    rows = upkeep.migrate_backups(store, tmp, loads_of(spark, 1, 2)).collect()
+    rows = upkeep.migrate_backups(store, backup, loads_of(spark, 1, 2)).collect()
     one = Decimal(1)
     assert sorted(tuple(r) for r in rows) == [
         (7, '  a "b", c\nd ', Decimal("1.5"), 0, Decimal("1.5"), "", "NAO", 1), (7, "NA", 2, 0, 2, "null", "SIM", 1), (8, "", one, 0, one, "x", "SIM", 2)]
