@@ -11,9 +11,9 @@ corpus in one place is impossible, so the work is dealt out by content:
 2. Anchors that occur in one document only cannot belong to a repeated window.
    The hashes of the others return to their documents.
 3. The surroundings of those anchors, wide enough for all windows around them,
-   meet by anchor.  There the suffixes are sorted.  Within a run of suffixes that
-   agree in 50 bytes, the previous and next smaller positions lead to the first
-   document of the run: the longest previous factor of all later ones reaches 50.
+   meet by anchor.  There the suffixes are sorted.  The longest previous factor of
+   a suffix is what it shares with the nearest suffix of a smaller document before
+   or after it in this order; where it reaches 50 bytes, the window is a repeat.
    An anchor with too many surroundings to sort together sends each of its
    windows instead, and equal windows meet.
 4. The matched spans return to their documents and are cut out.
@@ -281,30 +281,55 @@ def _ranks(data: np.ndarray) -> np.ndarray:
         depth += step
 
 
-def _earlier_matches(doc: np.ndarray, around: np.ndarray):
-    """Row, start and end of the windows that a smaller document of the same lot has, from the suffix order.
+def _previous_smaller(doc: np.ndarray, common: np.ndarray, least: int) -> np.ndarray:
+    """What each suffix shares with the nearest one before it that has a smaller document.
 
-    Surroundings are laid out by document, so positions grow with doc_id.  In a
-    run of suffixes that agree in ``LENGTH`` bytes, every position but the run's
-    smallest has a smaller one before or after it in suffix order.
+    ``common`` is what each suffix shares with the one before it.  All suffixes
+    jump at once over those already passed by the one they have reached; what is
+    shared can only shrink, so below ``least`` a search ends with 0.
     """
-    order = np.argsort(doc, kind="stable")
-    doc, around = doc[order], around[order]
+    to, common = np.arange(-1, len(doc) - 1), common.copy()
+    going = np.arange(len(doc))
+    while len(going):
+        ended = (to[going] < 0) | (common[going] < least)
+        common[going[ended]], to[going[ended]] = 0, -1
+        going = going[~ended]
+        going = going[doc[to[going]] >= doc[going]]
+        reached = to[going]
+        common[going] = np.minimum(common[going], common[reached])
+        to[going] = to[reached]
+    return common
+
+
+def longest_previous_factors(doc: np.ndarray, common: np.ndarray, least: int = 1) -> np.ndarray:
+    """For suffixes in order: the longest start that one of a smaller document has, too; 0 if below ``least``."""
+    back = np.append(0, common[:0:-1])  # what each shares with the next, in reverse order
+    return np.maximum(_previous_smaller(doc, common, least), _previous_smaller(doc[::-1], back, least)[::-1])
+
+
+def _common_starts(windows: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """How many bytes each sorted window shares with the one before it."""
+    common = np.zeros(len(windows), np.int64)
+    common[1:] = LENGTH
+    differ = np.flatnonzero(np.diff(rank)) + 1
+    common[differ] = (windows[differ] != windows[differ - 1]).argmax(axis=1)
+    return common
+
+
+def _earlier_matches(doc: np.ndarray, around: np.ndarray):
+    """Row, start and end of the windows that a smaller document of the same lot has, by longest previous factors."""
     data = np.append(around.ravel(), np.full(_SIDE + ANCHOR, _END, np.uint8))
-    per_row = _SIDE + 1
-    at = (np.arange(len(doc))[:, None] * _WIDTH + np.arange(per_row)).ravel()
+    at = (np.arange(len(doc))[:, None] * _WIDTH + np.arange(_SIDE + 1)).ravel()
     marked = np.append(0, np.cumsum(data == _END))
     at = at[marked[at + LENGTH] == marked[at]]
     if not len(at):
-        return order[:0], order[:0], order[:0]
+        return at, at, at
     rank = _ranks(data)[at]
-    suffixes = np.argsort(rank, kind="stable")
-    row = at[suffixes] // _WIDTH
-    new = np.append(True, np.diff(rank[suffixes]) != 0)
-    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-    matched = doc[row] > doc[row[first]]
-    begin = at[suffixes][matched] % _WIDTH
-    return _merged(order[row[matched]], begin, begin + LENGTH)
+    order = np.argsort(rank)
+    at, rank = at[order], rank[order].astype(np.int64)
+    common = _common_starts(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at], rank)
+    repeat = at[longest_previous_factors(doc[at // _WIDTH], common, LENGTH) >= LENGTH]
+    return _merged(repeat // _WIDTH, repeat % _WIDTH, repeat % _WIDTH + LENGTH)
 
 
 def _everywhere(row, low, high, doc, starts, first):
