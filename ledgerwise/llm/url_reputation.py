@@ -13,11 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.session import checkpoint_root
+
 MAX_BAD_SHARE = 0.3
 DEVIATIONS = 1.64  # the bound: so many posterior standard deviations below the mean
 LEAST_PRIOR = 2.0  # pages; keeps a host with one label from looking certain
 LEVELS = ["suffix", "domain", "host"]
 
+# Labels under which countries register domains, as in co.uk and com.br.
+REGISTRY_LABELS = ["ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "govt", "mil", "ne", "net", "or", "org"]
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,6 +52,18 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def url_suffix(host: Column) -> Column:
+    """The part under which domains are registered: a host's last label, or two as in ``co.uk``."""
+    return F.regexp_extract(host, rf"(?:^|\.)((?:(?:{'|'.join(REGISTRY_LABELS)})\.)?[a-z]{{2}}|[^.]*)$", 1)
+
+
+def url_domain(host: Column) -> Column:
+    """The registered domain: the suffix and the label before it, if there is one."""
+    suffix = url_suffix(host)
+    before = F.substr(host, F.lit(1), F.length(host) - F.length(suffix) - 1)
+    return F.when(before == "", suffix).otherwise(F.concat_ws(".", F.substring_index(before, ".", -1), suffix))
+
+
 def _prior_weight(counts: DataFrame) -> float:
     """How many pages a level's prior is worth: from how much the shares of its groups
     differ beyond chance (method of moments)."""
@@ -66,13 +83,12 @@ def _prior_weight(counts: DataFrame) -> float:
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """``host, n, bad, bad_share, bad_bound`` from pages (host, bad), where ``bad`` is null without a label.
 
-    The registered domain is a host's last two labels, the suffix the last one.
     Hosts under a suffix without any labelled page are left out.
     """
+    checkpoint_root(outcomes.sparkSession)
     hosts = outcomes.groupBy("host").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad"))
-    hosts = hosts.select("*", F.substring_index("host", ".", -2).alias("domain"),
-                         F.substring_index("host", ".", -1).alias("suffix"))
+    hosts = hosts.select("*", url_domain(F.col("host")).alias("domain"), url_suffix(F.col("host")).alias("suffix")).checkpoint()
     overall = hosts.where("n > 0").agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0
     above = None
     for i, level in enumerate(LEVELS):
