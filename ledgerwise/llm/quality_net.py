@@ -16,14 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.text_arrays import slices, utf8
+from ledgerwise.session import checkpoint_root
 
 SAMPLE_LABELS = 3_000  # labelled documents that the network is trained on, chosen by hash
-TRAINING_BYTES = 20_000  # longer documents are scored but not used for training
+SAMPLE_BYTES = 64 << 20  # and of so much text; the one that passes this bound is the last
 CHUNK, STEP = 16, 8
 EMBEDDING, FILTERS = 6, 24
 EPOCHS, BATCH_TEXTS, RATE = 8, 32, 0.01
 GOOD_SCORE = 0.7
 _SCORED_BYTES = 1 << 18
+_PART_ROWS = 1 << 15  # half-chunks whose responses are held at once, however long a text is
 
 
 def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,32 +56,48 @@ class ByteNetwork:
                    np.zeros(FILTERS, np.float32), normal(FILTERS) * np.float32(0.1),
                    np.array([np.log(prior / (1 - prior))], np.float32))
 
-    def forward(self, data: np.ndarray, offsets: np.ndarray):
-        """Logits, with what the gradient needs."""
-        rows, first = chunks(data, offsets)
-        features = self.embedding[rows].reshape(len(rows), STEP * EMBEDDING)
+    def strongest(self, rows: np.ndarray, first: np.ndarray, where: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest response in each text and, if asked, the row where its chunk begins."""
         half = STEP * EMBEDDING
-        responses = features @ self.filters[:half]
-        responses[:-1] += (features @ self.filters[half:])[1:]
-        responses[first[1:] - 1] = -np.inf  # the last row of a text begins no chunk
-        strongest = np.maximum.reduceat(responses, first[:-1], axis=0)
-        pooled = np.maximum(strongest + self.bias, 0)
-        return pooled @ self.weights + self.offset[0], (rows, first, features, responses, strongest, pooled)
+        best = np.full((len(first) - 1, FILTERS), -np.inf, self.filters.dtype)
+        at = np.zeros(best.shape, np.int64)
+        for begin in range(0, len(rows) - 1, _PART_ROWS):
+            features = self.embedding[rows[begin:begin + _PART_ROWS + 1]].reshape(-1, half)
+            responses = features[:-1] @ self.filters[:half] + features[1:] @ self.filters[half:]
+            end = begin + len(responses)
+            low, high = np.searchsorted(first, begin, side="right") - 1, np.searchsorted(first[:-1], end)
+            last = first[low + 1:high + 1] - 1  # the last row of a text begins no chunk
+            responses[last[last < end] - begin] = -np.inf
+            starts = np.maximum(first[low:high], begin) - begin
+            here = np.maximum.reduceat(responses, starts, axis=0)
+            if where:
+                ends = np.append(starts[1:], len(responses))
+                row = np.stack([begin + i + responses[i:j].argmax(axis=0) for i, j in zip(starts, ends)])
+                at[low:high] = np.where(here > best[low:high], row, at[low:high])
+            best[low:high] = np.maximum(best[low:high], here)
+        return best, at
+
+    def forward(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Logits."""
+        return np.maximum(self.strongest(*chunks(data, offsets))[0] + self.bias, 0) @ self.weights + self.offset[0]
 
     def gradient(self, data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        logits, (rows, first, features, responses, strongest, pooled) = self.forward(data, offsets)
+        """Of the mean logistic loss; only each filter's strongest chunk in each text takes part."""
+        rows, first = chunks(data, offsets)
+        strongest, at = self.strongest(rows, first, where=True)
+        pooled = np.maximum(strongest + self.bias, 0)
+        logits = pooled @ self.weights + self.offset[0]
         error = ((1 / (1 + np.exp(-logits))) - labels).astype(np.float32) / len(labels)
         back = np.outer(error, self.weights) * (pooled > 0)
-        at = np.stack([first[i] + responses[first[i]:first[i + 1]].argmax(axis=0) for i in range(len(labels))])
-        inputs = np.concatenate((features[at], features[at + 1]), axis=2)
+        chosen = np.concatenate((rows[at], rows[at + 1]), axis=2)
+        inputs = self.embedding[chosen].reshape(*at.shape, CHUNK * EMBEDDING)
         filters = np.einsum("nfi,nf->if", inputs, back)
         embedding = np.zeros_like(self.embedding)
-        into = (back[:, :, None] * self.filters.T[None]).reshape(-1, EMBEDDING)
-        np.add.at(embedding, np.concatenate((rows[at], rows[at + 1]), axis=2).ravel(), into)
+        np.add.at(embedding, chosen.ravel(), (back[:, :, None] * self.filters.T[None]).reshape(-1, EMBEDDING))
         return [embedding, filters, back.sum(axis=0), pooled.T @ error, error.sum(keepdims=True)]
 
     def score(self, column: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.forward(*utf8(column))[0].astype(np.float64)))
+        return 1 / (1 + np.exp(-self.forward(*utf8(column)).astype(np.float64)))
 
 
 def train(texts: pa.Array, labels: np.ndarray) -> ByteNetwork:
@@ -103,18 +121,22 @@ def train(texts: pa.Array, labels: np.ndarray) -> ByteNetwork:
 def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE_LABELS) -> ByteNetwork:
     """A network from documents with a label in ``labels`` (doc_id, quality) for which ``usable`` holds.
 
-    At most ``sample`` labelled documents of bounded length reach the driver.
-    Without any, every score is one half.
+    At most ``sample`` labelled documents, in order of a hash, reach the driver:
+    whole ones of any length, up to ``SAMPLE_BYTES`` in total.  Without any,
+    every score is one half.
     """
+    checkpoint_root(docs.sparkSession)
     chosen = (
         labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").where(usable)
-        .select("doc_id", F.col("quality").cast("int").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    )
-    examples = (
-        docs.select("doc_id", "text").where(F.octet_length("text") <= TRAINING_BYTES)
-        .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").toArrow().sort_by("doc_id").combine_chunks()
+        .select(F.xxhash64("doc_id").alias("place"), "doc_id", F.col("quality").cast("int").alias("quality"))
+        .orderBy("place", "doc_id").limit(sample)
     )
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
+    sizes = examples.select("place", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")).toArrow().sort_by("place")
+    within = np.cumsum(sizes["size"].to_numpy()) < SAMPLE_BYTES
+    if not within.all():
+        examples = examples.where(F.col("place") <= sizes["place"][int(within.sum())].as_py())
+    examples = examples.select("doc_id", "text", "quality").toArrow().sort_by("doc_id").combine_chunks()
     texts = examples["text"].combine_chunks() if len(examples) else pa.array([], pa.string())
     return train(texts, examples["quality"].to_numpy().astype(np.float32))
 
@@ -122,7 +144,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: in
 def quality_scores(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """``doc_id, score, predicted`` for every row of ``docs``; good from a score of 0.7 on.
 
-    A null text counts as empty.
+    A null text counts as empty, a repeated row is scored again, and a text of
+    any length is looked at whole, a part at a time.
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ledgerwise.llm import (
     components, decontamination, language_id, near_dedup, packing, quality_net, quality_rules, repeated_passages, sharding,
-    toxicity, url_reputation,
+    text_arrays, toxicity, url_reputation,
 )
 
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge marsh north ocean prairie quarry ridge".split()
@@ -86,6 +86,19 @@ def test_repeated_passages_match_brute_force(docs, no_docs):
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_longest_previous_factors_equal_all_comparisons():
+    pick = random.Random(8)
+    shared = lambda a, b: len(os.path.commonprefix([a, b]))
+    for _ in range(200):
+        texts = ["".join(pick.choices("ab", k=pick.randint(1, 14))) for _ in range(pick.randint(1, 5))]
+        order = sorted((text[i:], d) for d, text in enumerate(texts) for i in range(len(text)))
+        doc = np.array([d for _, d in order])
+        common = np.array([0] + [shared(a, b) for (a, _), (b, _) in zip(order, order[1:])])
+        expected = [max((shared(a, b) for b, e in order if e < d), default=0) for a, d in order]
+        assert repeated_passages.longest_previous_factors(doc, common).tolist() == expected
+        assert repeated_passages.longest_previous_factors(doc, common, 3).tolist() == [x if x >= 3 else 0 for x in expected]
+
+
 def test_repeated_passages_across_blocks(spark, monkeypatch):
     """Small blocks, so that every match crosses blocks."""
     monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 2000)
@@ -361,6 +374,36 @@ def test_toxicity_sees_through_disguise(spark, no_docs):
     assert toxicity.toxicity_scores(df, toxicity.learn_lexicon(no_docs, labels, F.lit(True))).where("predicted = 1").count() == 0
 
 
+def test_toxicity_terms_count_once_and_exceptions_are_learnt(spark):
+    both = toxicity.Lexicon({"clown": 3.0, "clowni": 3.0})
+    assert both.density("a clown!") == both.density("a clown") == 3.0 and toxicity.fold("id!ot!") == "idiot!"
+    insult = ["", " you weasel", " weasel word"]  # the last one is harmless
+    texts = [(i, prose(i, 20) + insult[i % 3] + ".") for i in range(90)] + [(i, prose(i, 20)) for i in range(90, 300)]
+    df = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i < 90 and i % 3 == 1)) for i in range(300)], "doc_id bigint, toxic int")
+    lexicon = toxicity.learn_lexicon(df, labels, F.lit(True))
+    assert "weasel word" in lexicon.exceptions and "you weasel" not in lexicon.exceptions
+    got = by_id(toxicity.toxicity_scores(df, lexicon))
+    assert all(r["predicted"] == int(i < 90 and i % 3 == 1) for i, r in got.items())
+
+
+def test_toxicity_probability_fits_its_labels():
+    density = np.repeat([0.0, 1.0, 2.0, 3.0], 1000)
+    toxic = np.concatenate([np.arange(1000) < 1000 * p for p in (0.02, 0.12, 0.5, 0.88)]).astype(int)
+    slope, offset = toxicity.fit_probability(density, toxic)
+    assert 1 / (1 + np.exp(-offset - slope * 2)) == pytest.approx(0.5, abs=0.03) and slope == pytest.approx(2, abs=0.1)
+
+
+def test_quality_network_looks_at_long_texts_in_parts(monkeypatch):
+    texts = pa.array([prose(1, 300), "", prose(2, 3), prose(3, 900), None, prose(4, 40)])
+    labels, net = np.array([1, 0, 1, 0, 1, 0], np.float32), quality_net.ByteNetwork.fresh(0.5)
+    whole = net.score(texts), net.gradient(*text_arrays.utf8(texts), labels)
+    for rows in (1, 2, 7, 64):
+        monkeypatch.setattr(quality_net, "_PART_ROWS", rows)
+        assert np.allclose(net.score(texts), whole[0], atol=1e-5)
+        assert all(np.allclose(a, b, atol=1e-5) for a, b in zip(net.gradient(*text_arrays.utf8(texts), labels), whole[1]))
+
+
 def test_quality_network_gradient_and_learning(spark, no_docs):
     from ledgerwise.llm.text_arrays import utf8
 
@@ -368,7 +411,7 @@ def test_quality_network_gradient_and_learning(spark, no_docs):
     net = quality_net.ByteNetwork.fresh(0.5)
     for name in ("embedding", "filters", "bias", "weights", "offset"):
         setattr(net, name, getattr(net, name).astype(np.float64))
-    loss = lambda: np.mean(np.logaddexp(0, (1 - 2 * labels) * net.forward(*utf8(texts))[0]))
+    loss = lambda: np.mean(np.logaddexp(0, (1 - 2 * labels) * net.forward(*utf8(texts))))
     gradient = net.gradient(*utf8(texts), labels)
     for weights, g in zip((net.embedding, net.filters, net.bias, net.weights, net.offset), gradient):
         at = np.unravel_index(np.abs(g).argmax(), g.shape)
@@ -414,6 +457,17 @@ def test_url_parts_rules_and_reputation(spark):
     assert url_reputation.judge_urls(pages, outcomes.where("false"), {}).where("verdict = 'block'").count() == 0
 
 
+def test_registered_domains(spark):
+    cases = {
+        "www.shop.example.co.uk": ("co.uk", "example.co.uk"), "a.b.com.br": ("com.br", "b.com.br"), "x.example.com": ("com", "example.com"),
+        "www.example.de": ("de", "example.de"), "example.co": ("co", "example.co"), "co.uk": ("co.uk", "co.uk"), "planet": ("planet", "planet"),
+        "": ("", ""), "a.xy.de": ("de", "xy.de"),
+    }
+    hosts = spark.createDataFrame([(h,) for h in cases], "host string")
+    got = hosts.select("host", url_reputation.url_suffix(F.col("host")), url_reputation.url_domain(F.col("host"))).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == cases
+
+
 def test_hosts_without_labels_are_judged_by_the_nearest_level_with_some(spark):
     outcomes = [(f"h{i % 4}.bad.com", True) for i in range(80)] + [(f"h{i % 4}.d{i % 7}.com", i % 20 == 0) for i in range(300)]
     outcomes += [(f"h{i % 4}.d{i % 9}.junk", True) for i in range(200)]
