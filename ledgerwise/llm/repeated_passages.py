@@ -43,6 +43,7 @@ ANCHOR = 20
 BLOCK_BYTES = 4 << 20  # text in a block of documents
 PARTITION_BLOCKS = 4
 SORTED_ROWS = 1 << 14  # surroundings whose suffixes are sorted together; an anchor with more sends windows
+_COMPARED = 1 << 14  # windows compared byte by byte at once
 _HASH_BITS = np.uint64(24)  # anchors are told apart by the upper 40 bits
 _END = 0xFF  # no UTF-8 text has this byte
 _NO_DOC = np.iinfo(np.int64).max  # stands for a null doc_id, which no span has
@@ -307,12 +308,15 @@ def longest_previous_factors(doc: np.ndarray, common: np.ndarray, least: int = 1
     return np.maximum(_previous_smaller(doc, common, least), _previous_smaller(doc[::-1], back, least)[::-1])
 
 
-def _common_starts(windows: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """How many bytes each sorted window shares with the one before it."""
-    common = np.zeros(len(windows), np.int64)
-    common[1:] = LENGTH
-    differ = np.flatnonzero(np.diff(rank)) + 1
-    common[differ] = (windows[differ] != windows[differ - 1]).argmax(axis=1)
+def _common_starts(data: np.ndarray, at: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """How many bytes each of the sorted windows at ``at`` shares with the one before it."""
+    windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+    common = np.full(len(at), LENGTH, np.int32)
+    common[0] = 0
+    differ = np.flatnonzero(rank[1:] != rank[:-1]) + 1
+    for i in range(0, len(differ), _COMPARED):
+        part = differ[i:i + _COMPARED]
+        common[part] = (windows[at[part]] != windows[at[part - 1]]).argmax(axis=1)
     return common
 
 
@@ -326,8 +330,8 @@ def _earlier_matches(doc: np.ndarray, around: np.ndarray):
         return at, at, at
     rank = _ranks(data)[at]
     order = np.argsort(rank)
-    at, rank = at[order], rank[order].astype(np.int64)
-    common = _common_starts(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at], rank)
+    at = at[order]
+    common = _common_starts(data, at, rank[order])
     repeat = at[longest_previous_factors(doc[at // _WIDTH], common, LENGTH) >= LENGTH]
     return _merged(repeat // _WIDTH, repeat % _WIDTH, repeat % _WIDTH + LENGTH)
 
