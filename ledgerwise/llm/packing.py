@@ -15,6 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -142,24 +143,25 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-_PAIRED_ITEMS = 16  # bins with more items take part by single items, which are short there
-
-
 def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Raise the sum of squared fills by exchanges between bins with room; drop bins that empty.
 
     A bin takes one or two items from a bin that is no fuller, and gives one of
-    its own items or none for them.
+    its own items or none for them.  Items of one length are alike, so a bin
+    offers every length and pair of lengths that it holds once.  These are few
+    however many items it has: 1024 tokens hold at most 44 different lengths.
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
     home = {i: b for b, items in enumerate(bins) if fill[b] < capacity for i in items}
     offers: list[list[tuple[int, ...]]] = [[] for _ in range(capacity + 1)]
 
     def offer(b: int) -> None:
-        items = bins[b]
-        units = [(i,) for i in items]
-        if len(items) <= _PAIRED_ITEMS:
-            units += [(i, j) for n, i in enumerate(items) for j in items[:n]]
+        alike: dict[int, list[int]] = {}
+        for i in bins[b]:
+            alike.setdefault(lengths[i], []).append(i)
+        units = [(items[0],) for items in alike.values()]
+        units += [(items[0], items[1]) for items in alike.values() if len(items) > 1]
+        units += [(i, j) for (i, *_), (j, *_) in combinations(alike.values(), 2)]
         for unit in units:
             offers[sum(lengths[i] for i in unit)].append(unit)
 

@@ -297,6 +297,12 @@ def test_local_search_dissolves_a_bin():
         assert all(sum(lengths[i] for i in b) <= 100 for b in after)
 
 
+def test_local_search_takes_pairs_from_a_bin_of_many_items():
+    lengths = [90, 6] + [5] * 17
+    bins = packing.local_search([[0, 1], list(range(2, 19))], lengths, 100)
+    assert sorted(sum(lengths[i] for i in b) for b in bins) == [81, 100]
+
+
 def test_shards_are_even_and_keep_copies_together(spark, docs, no_docs):
     shards = defaultdict(list)
     for r in sharding.shard_documents(docs, 4).collect():
