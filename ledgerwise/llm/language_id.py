@@ -4,7 +4,7 @@ Every language has a model of four-character sequences, learnt from all texts
 labelled with it.  The models' probabilities lie side by side in one table per
 order, sorted by the hash of the characters.  A text gets the language with the
 lowest cross-entropy per character; it is rejected if that is higher than almost
-all texts of the language have.
+all learnt texts of the language have.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ from ledgerwise.session import checkpoint_root
 
 ORDER = 4
 DISCOUNT = 0.75
-CALIBRATION_TEXTS = 2_000  # expected number of a language's texts that set its rejection limit
-CALIBRATION_QUANTILE = 0.99
+CALIBRATION_QUANTILE = 0.99  # share of a language's learnt texts within its rejection limit
 SCORE_CHARS = 64  # evidence beyond so many characters makes a score no surer
 UNKNOWN = "und"
 
@@ -183,7 +182,8 @@ def learn_languages(docs: DataFrame) -> LanguageModels:
 
     Sequences are counted where the texts are, and only the distinct ones with
     their counts reach the driver.  A model keeps all of them, so it grows with
-    the corpus, as slowly as new sequences of four characters turn up.
+    the corpus, as slowly as new sequences of four characters turn up.  A second
+    pass over all these texts sets the rejection limits.
     """
     checkpoint_root(docs.sparkSession)
     usable = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
@@ -202,10 +202,7 @@ def learn_languages(docs: DataFrame) -> LanguageModels:
         backoffs[order] = HashTable(known, np.log(np.stack([c.backoff(order, known) for c in own], axis=1)))
     models = LanguageModels(langs, grams, backoffs, np.full(len(langs), np.inf))
     if langs:
-        texts = usable.groupBy("lang").agg(F.least(F.lit(1.0), CALIBRATION_TEXTS / F.count("*")).alias("share"))
-        drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-        sample = usable.join(F.broadcast(texts), "lang").where(drawn)
-        typical = predict_languages(sample, models).where(F.col("lang_pred") != UNKNOWN).groupBy("lang_pred").agg(
+        typical = predict_languages(usable, models).where(F.col("lang_pred") != UNKNOWN).groupBy("lang_pred").agg(
             F.percentile_approx("cross_entropy", CALIBRATION_QUANTILE)).collect()
         models.limits = np.array([dict(map(tuple, typical)).get(x, np.inf) for x in langs])
     return models

@@ -342,6 +342,15 @@ def test_languages(spark, no_docs):
     assert {r["lang_pred"] for r in language_id.predict_languages(known, nothing).collect()} == {"und"}
 
 
+def test_all_texts_of_a_language_set_its_rejection_limit(spark):
+    pick = random.Random(6)
+    rows = [(i, "".join(pick.choices("abcdefghijklmnop", range(1, 17), k=pick.randint(5, 40))), "aa") for i in range(20_000)]
+    known = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    models = language_id.learn_languages(known)
+    entropies = sorted(r["cross_entropy"] for r in language_id.predict_languages(known, models).collect())
+    assert entropies[19_796] <= models.limits[0] <= entropies[19_802]
+
+
 def plain_counts(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
