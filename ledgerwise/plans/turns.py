@@ -19,10 +19,12 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from ledgerwise.sources.tables import path_exists
+from ledgerwise.sources.tables import path_exists, single_row
 
-CLAIM_SCHEMA = "writer string, number bigint, at timestamp_ntz"
+CLAIM_SCHEMA = StructType([
+    StructField("writer", StringType()), StructField("number", LongType()), StructField("at", TimestampNTZType())])
 PAUSE_SECONDS = 0.5
 
 
@@ -33,8 +35,8 @@ class Turns:
         self.lease = lease
 
     def _write(self, load_id: int, writer: str, number: int | None) -> None:
-        row = [(writer, number, dt.datetime.now(dt.UTC).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, CLAIM_SCHEMA).coalesce(1).write.parquet(
+        row = [writer, number, dt.datetime.now(dt.UTC).replace(tzinfo=None)]
+        single_row(self.spark, row, CLAIM_SCHEMA).write.parquet(
             f"{self.folder}/load_id={load_id}/claim-{uuid.uuid4().hex}")
 
     def _claims(self, load_id: int) -> dict[str, int | None]:

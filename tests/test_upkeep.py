@@ -12,11 +12,11 @@ from test_imports_and_recovery import debt, small_workbook
 from ledgerwise import jobs
 from ledgerwise.operators import constraints
 from ledgerwise.plans import ingest, replica, reports, startup, upkeep
-from ledgerwise.plans.store import LedgerStore
+from ledgerwise.plans.store import LOG_SCHEMA, LedgerStore
 from ledgerwise.plans.turns import Turns
 from ledgerwise.schema import LEDGER_SCHEMA, LOADS_SCHEMA, WORKBOOK_FILES_SCHEMA
 from ledgerwise.sources import sheets
-from ledgerwise.sources.tables import read_table, replace_tables
+from ledgerwise.sources.tables import read_table, replace_tables, single_row
 
 NOW = dt.datetime(2026, 5, 1, 8)
 
@@ -119,6 +119,12 @@ def test_a_replay_never_takes_another_jobs_load_for_its_own(spark, scratch):
     assert store.current().count() == 2 and store.loads().count() == 3
 
 
+def test_a_single_row_keeps_its_values(spark):
+    values = [7, dt.datetime(2026, 3, 29, 2, 30, 1), "it's", 3, None, "a/1"]
+    row = single_row(spark, values, LOG_SCHEMA)
+    assert row.rdd.getNumPartitions() == 1 and [tuple(r) for r in row.collect()] == [tuple(values)]
+
+
 def test_writers_at_the_same_time_lose_no_batch(spark, scratch):
     uploads = Uploads()
     for batch in range(1, 5):
