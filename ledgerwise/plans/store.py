@@ -357,11 +357,15 @@ class LedgerStore:
         Each batch's clock is its latest arrival.  Every load is recorded under ``job``
         and its batch, so a run that stopped anywhere is continued by running it again
         with the same arguments: batches that it recorded are not loaded again.
-        ``stop_after`` ends the run after that many batches of the replay; the result
-        has one row per batch done so far.
+        ``stop_after`` ends the run after that many batches of the replay, and only
+        their workbooks are judged; the result has one row per batch done so far.
         """
+        if stop_after is not None:
+            first = sorted(r[0] for r in uploads.select("batch_id").distinct().collect())[:stop_after]
+            uploads = uploads.where(F.col("batch_id").isin(first))
+            sheet_headers, sheet_rows = restrict_to([sheet_headers, sheet_rows], uploads, "upload_id")
         done = []
-        for batch in self.judged_batches(uploads, sheet_headers, sheet_rows, staging_dir)[:stop_after]:
+        for batch in self.judged_batches(uploads, sheet_headers, sheet_rows, staging_dir):
             load_id = total = None
             if batch.accepted:
                 load_id, total, _ = self.load_rows(batch.rows, batch.arrived, batch.source, f"{job}/{batch.batch_id}")

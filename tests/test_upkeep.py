@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from sheets_builder import HEADERS, SHEET_A, Uploads
 from test_imports_and_recovery import debt, small_workbook
 
@@ -119,6 +120,17 @@ def test_a_replay_never_takes_another_jobs_load_for_its_own(spark, scratch):
     assert store.current().count() == 2 and store.loads().count() == 3
 
 
+def test_a_stopped_replay_judges_only_its_batches(spark, scratch):
+    """Reading a row of the second batch fails."""
+    uploads, headers, rows = Uploads().add(1, SHEET_A, batch_id=1).add(2, SHEET_A[:2], batch_id=2).tables(spark)
+    fails = F.when(F.col("upload_id") == 2, F.raise_error(F.lit("made-up failure")).cast("array<string>")).otherwise(F.col("cells"))
+    store = LedgerStore(spark, f"{scratch}/store")
+    store.create_tables()
+    done = store.replay_batches(uploads, headers, rows.withColumn("cells", fails), f"{scratch}/staged", stop_after=1).collect()
+    assert [(r["batch_id"], r["load_id"]) for r in done] == [(1, 1)]
+    assert store.replay_batches(uploads, headers, rows, f"{scratch}/staged", stop_after=0).count() == 0
+
+
 def test_a_single_row_keeps_its_values(spark):
     values = [7, dt.datetime(2026, 3, 29, 2, 30, 1), "it's", 3, None, "a/1"]
     row = single_row(spark, values, LOG_SCHEMA)
